@@ -1,19 +1,25 @@
-"""Every follow-graph job against its reference SQL, on a small and a dirty data set."""
+"""Every job with reference SQL against it, on a small and a dirty data set."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.conftest import assert_same, duck, tables_dir
-from trigon.plans import follow_graph
+from trigon.plans import edge_text, exports, follow_graph
 from trigon.plans import sql
 
-JOBS = sql.names()
+MODULES = [follow_graph, edge_text, exports]
+
+
+def job_for(name: str):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sql.names())
 def test_job_matches_sql(spark, name, dataset):
     tables = tables_dir(dataset)
-    job = getattr(follow_graph, name)
-    assert_same(job(spark, tables), duck(tables), sql.load(name))
+    assert_same(job_for(name)(spark, tables), duck(tables), sql.load(name))

@@ -26,10 +26,10 @@ def follow_pairs(follows: DataFrame) -> DataFrame:
     return follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
 
 
-def rejection_reason(follows_cols_prefix: str = "") -> F.Column:
+def rejection_reason() -> F.Column:
     """Why a follow row cannot form an edge: 'null_id', 'self_follow' or null."""
-    a = F.col(f"{follows_cols_prefix}follower_id")
-    b = F.col(f"{follows_cols_prefix}followee_id")
+    a = F.col("follower_id")
+    b = F.col("followee_id")
     return (
         F.when(a.isNull() | b.isNull(), F.lit(REASON_NULL_ID))
         .when(a == b, F.lit(REASON_SELF_FOLLOW))

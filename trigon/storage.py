@@ -9,6 +9,7 @@ a fresh folder of its own under the system temporary directory.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,77 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``, sorted; empty if ``path`` does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def publish(spark: SparkSession, finished: str, target: str) -> None:
+    """Move the finished folder ``finished`` to the new path ``target`` in one rename.
+
+    Readers see either no ``target`` or all of it. The parent of ``target`` is
+    created if needed; an existing ``target`` is an error.
+    """
+    fs, src = _fs(spark, finished)
+    _, dst = _fs(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(f"{target} already exists")
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {finished} to {target}")
+
+
+VERSION_PREFIX = "version="
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new Parquet version under ``root`` and return its path.
+
+    Versions are named so that they sort by creation time. A version counts only
+    once its write has committed, so readers switch from the previous version to
+    this one as a whole; a failed write leaves the previous version current.
+    """
+    name = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version under ``root``, or None."""
+    names = [n for n in child_dirs(spark, root) if n.startswith(VERSION_PREFIX)]
+    for name in reversed(names):
+        path = f"{root.rstrip('/')}/{name}"
+        if is_committed(spark, path):
+            return path
+    return None
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of the table under ``root``."""
+    path = latest_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(path)
