@@ -75,13 +75,16 @@ def hot_keys(freq: DataFrame, keys: str | Sequence[str], freq_col: str) -> DataF
 
 
 def _with_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """Left-join the broadcast hot table; its key columns match ``keys`` by position."""
+    """Left-join the broadcast hot table; its key columns match ``keys`` by position.
+
+    The hot table is joined as it is, without renaming, so every join against it
+    plans the same broadcast and Spark reuses one exchange for all of them.
+    """
     hot_cols = [c for c in hot.columns if c != N_SALTS]
     if len(hot_cols) != len(keys):
         raise ValueError(f"hot table has keys {hot_cols}, join keys are {keys}")
-    renamed = hot.select(*[F.col(h).alias(HOT_PREFIX + k) for h, k in zip(hot_cols, keys)], N_SALTS)
-    cond = [F.col(k) == F.col(HOT_PREFIX + k) for k in keys]
-    return df.join(F.broadcast(renamed), cond, "left").drop(*[HOT_PREFIX + k for k in keys])
+    cond = [df[k] == hot[h] for h, k in zip(hot_cols, keys)]
+    return df.join(F.broadcast(hot), cond, "left").drop(*[hot[h] for h in hot_cols])
 
 
 def salted_join(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.operators.edges import canonical_edges
 from trigon.plans import follow_graph
 from trigon.sources import follows as FS
 from trigon.sources import text as P
@@ -50,27 +49,10 @@ def export_edge_list(spark: SparkSession, tables: str, output: str | None = None
     return P.scan_lines(spark, path).select(F.col("value").alias("line"))
 
 
-def edge_table(follows: DataFrame) -> DataFrame:
-    """``(u, v, first_followed_at, n_events)`` for every distinct non-loop edge.
-
-    ``n_events`` counts distinct event ids giving the edge in either direction, so
-    a replayed delivery counts once; ``first_followed_at`` is the earliest non-null
-    event time.
-    """
-    pairs = follows.select(
-        F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"), "event_id", "followed_at"
-    )
-    canon = canonical_edges(pairs, carry=["event_id", "followed_at"])
-    return canon.groupBy("u", "v").agg(
-        F.min("followed_at").alias("first_followed_at"),
-        F.count_distinct("event_id").cast("long").alias("n_events"),
-    )
-
-
 def build_edge_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the edge table as a new version under ``output`` and return the current version."""
     root = _out(spark, output, "edge-table")
-    write_version(edge_table(follow_graph.follows(spark, tables)), root)
+    write_version(FS.follow_edge_table(follow_graph.follows(spark, tables)), root)
     return read_latest(spark, root)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon.operators.edges import canonical_edges
+
 FOLLOW_COLUMNS = ["event_id", "follower_id", "followee_id", "followed_at", "ingested_at", "client", "context"]
 REASON_NULL_ID = "null_id"
 REASON_SELF_FOLLOW = "self_follow"
@@ -53,3 +55,20 @@ def clean_follow_events(follows: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = events.where(F.col("reason").isNull()).select(*FOLLOW_COLUMNS)
     rejected = events.where(F.col("reason").isNotNull()).select(*FOLLOW_COLUMNS, "reason")
     return clean, rejected
+
+
+def follow_edge_table(follows: DataFrame) -> DataFrame:
+    """``(u, v, first_followed_at, n_events)`` for every distinct non-loop edge.
+
+    ``n_events`` counts distinct event ids giving the edge in either direction, so
+    a replayed delivery counts once; ``first_followed_at`` is the earliest non-null
+    event time.
+    """
+    pairs = follows.select(
+        F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"), "event_id", "followed_at"
+    )
+    canon = canonical_edges(pairs, carry=["event_id", "followed_at"])
+    return canon.groupBy("u", "v").agg(
+        F.min("followed_at").alias("first_followed_at"),
+        F.count_distinct("event_id").cast("long").alias("n_events"),
+    )

@@ -121,3 +121,44 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(path)
+
+
+BATCH_PREFIX = "batch="
+
+
+def batch_attempt_path(root: str, batch_id: int) -> str:
+    """A new attempt folder for micro-batch ``batch_id`` of a batch log under ``root``."""
+    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}/attempt-{uuid.uuid4().hex}"
+
+
+def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """One committed attempt per micro-batch of the batch log under ``root``, in batch order.
+
+    A batch that was cut short and run again may have several attempts; the first
+    committed one is its output, so a replayed batch is never counted twice.
+    ``before`` keeps only batches with a lower id.
+    """
+    paths = []
+    for name in child_dirs(spark, root):
+        if not name.startswith(BATCH_PREFIX):
+            continue
+        if before is not None and int(name[len(BATCH_PREFIX):]) >= before:
+            continue
+        folder = f"{root.rstrip('/')}/{name}"
+        for attempt in child_dirs(spark, folder):
+            if is_committed(spark, f"{folder}/{attempt}"):
+                paths.append(f"{folder}/{attempt}")
+                break
+    return paths
+
+
+def batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether micro-batch ``batch_id`` already has a committed attempt under ``root``."""
+    folder = f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+    return any(is_committed(spark, f"{folder}/{a}") for a in child_dirs(spark, folder))
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Write the ``_SUCCESS`` marker of a folder whose parts were written separately."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    fs.create(p, False).close()
