@@ -20,6 +20,7 @@ from trigon.operators import metrics as M
 from trigon.operators import recommend as R
 from trigon.operators import temporal as TM
 from trigon.operators import triangles as T
+from trigon.operators import truss as TR
 from trigon.sources.follows import follow_pairs
 
 
@@ -243,3 +244,13 @@ def weekly_window_triangles(spark: SparkSession, tables: str) -> DataFrame:
         F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"), "followed_at"
     )
     return TM.weekly_window_triangles(f, "followed_at")
+
+
+def k_truss(spark: SparkSession, tables: str) -> DataFrame:
+    """``(u, v, truss)``: the densest k-truss each edge belongs to."""
+    return TR.truss_numbers(graph_edges(spark, tables))
+
+
+def triangle_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """``(u, v, community_u, community_v)``: triangle-percolation community of each edge in a triangle."""
+    return TR.triangle_communities(graph_edges(spark, tables))
