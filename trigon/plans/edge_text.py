@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.functions.text import LINE_BAD, LINE_EDGE, LINE_SKIPPED, keep_or_fail
+from trigon.functions.text import LINE_BAD, LINE_EDGE, LINE_SKIPPED
 from trigon.operators.edges import canonical_edges, distinct_edges
 from trigon.operators.triangles import TrianglePlan
 from trigon.plans.follow_graph import table
@@ -88,8 +88,7 @@ def triangle_count_per_folder(lines: DataFrame, path: str = "path", line: str =
     """
     with_folder = lines.withColumn("folder", folder_of(F.col(path)))
     folders = with_folder.select("folder").distinct()
-    tokens_ok = with_folder.where(keep_or_fail(line))
-    parsed = tokens_ok.select("folder", *P.edge_ids(line))
+    parsed = P.parse_edges(with_folder, line, keep=["folder"])
     edges = distinct_edges(canonical_edges(parsed, carry=["folder"]), by=["folder"])
     n_edges = edges.groupBy("folder").agg(F.count(F.lit(1)).cast("long").alias("n_edges"))
     n_tri = TrianglePlan(edges, by=["folder"]).count()
