@@ -44,7 +44,7 @@ def sampled_closing_sets(
     """``(a, b, common, weight)`` for the sampled oriented edges; ``weight = 1 / p_e``."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    adj = plan.adjacency()
+    adj = plan.adjacency().where(F.col("a").isNotNull())
     tails = adj.select("a", "nbrs", F.explode("nbrs").alias("b")).withColumn(
         "p", _keep_probability(fraction, dense_size)
     )

@@ -83,7 +83,11 @@ class TrianglePlan:
         Oriented edges into a vertex without out-neighbours close nothing and are
         left out by the inner join.
         """
-        adj = self.adjacency()
+        # Both sides read the adjacency through the same filter. The optimizer would
+        # push a null test on the join key into one side only, and the two sides
+        # would then plan the orientation and grouping twice instead of reusing one
+        # exchange. Ids are never null here, so the filter keeps every row.
+        adj = self.adjacency().where(F.col("a").isNotNull())
         tails = adj.select(*self.by, "a", "nbrs", F.explode("nbrs").alias("b"))
         heads = adj.select(*self.by, F.col("a").alias("b"), F.col("nbrs").alias("nbrs_b"))
         joined = salted_join(tails, heads, [*self.by, "b"], self.hot, ["a"])

@@ -131,27 +131,69 @@ def batch_attempt_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}/attempt-{uuid.uuid4().hex}"
 
 
-def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+BASE_PREFIX = "base="
+
+
+def _first_committed(spark: SparkSession, folder: str) -> str | None:
+    for attempt in child_dirs(spark, folder):
+        if is_committed(spark, f"{folder}/{attempt}"):
+            return f"{folder}/{attempt}"
+    return None
+
+
+def latest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """``(batch_id, path)`` of the newest committed compaction covering batches up to ``batch_id``.
+
+    Only bases that cover batches before ``before`` count, so a batch never reads a
+    base that already includes it.
+    """
+    best = None
+    for name in child_dirs(spark, root):
+        if not name.startswith(BASE_PREFIX):
+            continue
+        covered = int(name[len(BASE_PREFIX):])
+        if before is not None and covered >= before:
+            continue
+        path = _first_committed(spark, f"{root.rstrip('/')}/{name}")
+        if path is not None and (best is None or covered > best[0]):
+            best = (covered, path)
+    return best
+
+
+def committed_batches(spark: SparkSession, root: str, before: int | None = None, after: int | None = None) -> list[str]:
     """One committed attempt per micro-batch of the batch log under ``root``, in batch order.
 
     A batch that was cut short and run again may have several attempts; the first
     committed one is its output, so a replayed batch is never counted twice.
-    ``before`` keeps only batches with a lower id.
+    ``before`` keeps only batches with a lower id and ``after`` only those with a
+    higher one.
     """
     paths = []
     for name in child_dirs(spark, root):
         if not name.startswith(BATCH_PREFIX):
             continue
-        if before is not None and int(name[len(BATCH_PREFIX):]) >= before:
+        batch_id = int(name[len(BATCH_PREFIX):])
+        if (before is not None and batch_id >= before) or (after is not None and batch_id <= after):
             continue
-        folder = f"{root.rstrip('/')}/{name}"
-        for attempt in child_dirs(spark, folder):
-            if is_committed(spark, f"{folder}/{attempt}"):
-                paths.append(f"{folder}/{attempt}")
-                break
+        path = _first_committed(spark, f"{root.rstrip('/')}/{name}")
+        if path is not None:
+            paths.append(path)
     return paths
 
 
+def log_parts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The folders holding a batch log's content: the newest compaction, then the batches after it."""
+    base = latest_base(spark, root, before)
+    if base is None:
+        return committed_batches(spark, root, before)
+    return [base[1], *committed_batches(spark, root, before, after=base[0])]
+
+
+def base_attempt_path(root: str, batch_id: int) -> str:
+    """A new attempt folder for a compaction of a batch log covering batches up to ``batch_id``."""
+    return f"{root.rstrip('/')}/{BASE_PREFIX}{batch_id:012d}/attempt-{uuid.uuid4().hex}"
+
+
 def batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
     """Whether micro-batch ``batch_id`` already has a committed attempt under ``root``."""
     folder = f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
