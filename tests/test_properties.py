@@ -111,3 +111,9 @@ def test_array_bound_under_degree_order(spark):
     m = edges.count()
     longest = TrianglePlan(edges).adjacency().agg(F.max(F.size("nbrs"))).collect()[0][0]
     assert longest <= (2 * m) ** 0.5
+
+
+def test_top_ten_is_limited_per_task_before_the_shuffle(spark):
+    df = follow_graph.friend_recommendations(spark, tables_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
