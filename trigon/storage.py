@@ -40,13 +40,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Iterative jobs call this each round, so a lost executor recomputes at most one
-    round and the plan does not grow with the number of rounds.
+    round and the plan does not grow with the number of rounds. A written table is
+    used rather than ``DataFrame.checkpoint()``: the read-back relation carries no
+    constraints from the plan that made it (a checkpoint keeps them, and they pile
+    up over many rounds until planning dominates), and the data is computed once
+    instead of once for the action and again for the checkpoint files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
