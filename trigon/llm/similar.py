@@ -120,32 +120,46 @@ def _match_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["a", "b", "na", "nb", "key"])
 
 
-def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Combinations of two frequent shingles of the same class, as keys.
+def _combinations(own: np.ndarray, n: int) -> np.ndarray:
+    """A key for every two frequent shingles of the same class, of those that a set of size ``n`` lists.
 
     The number of classes is a power of two below what must be shared. Of two similar sets,
     the smaller one's number counts, so each set also uses the next lower power.
     """
+    own = np.sort(own).view(np.uint64)
+    level = int(math.log2(needed(n) - 1))
+    keys = [np.empty(0, np.uint64)]
+    for classes in {1 << level, 1 << max(0, level - 1)}:
+        if len(own) <= classes:
+            continue  # too few to share two in a class for sure
+        of = own & np.uint64(classes - 1)
+        own_sorted, of = own[np.argsort(of, kind="stable")], np.sort(of)
+        for step in range(1, len(own)):
+            same = of[step:] == of[:-step]
+            if not same.any():
+                break
+            keys.append(mixed(own_sorted[:-step][same] * np.uint64(3) + mixed(own_sorted[step:][same] + np.uint64(classes))))
+    return np.concatenate(keys).view(np.int64)
+
+
+def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keys of frequent shingles, from sets sorted by their lowest frequent shingle.
+
+    Sets with the same lowest one are a family already. The first stands for all of them, so
+    copies of a text add one key each, and a combination counts once for the family.
+    """
+    lowest, first, seen = None, None, set()
     for batch in batches:
-        keys, nodes, sizes = [], [], []
-        for node, n, own in zip(batch["node"], batch["n_shingles"], batch["frequent"]):
-            own = np.sort(np.asarray(own, np.int64)).view(np.uint64)
-            level = int(math.log2(needed(n) - 1))
-            for classes in {1 << level, 1 << max(0, level - 1)}:
-                if len(own) <= classes:
-                    continue
-                of = own & np.uint64(classes - 1)
-                own_sorted, of = own[np.argsort(of, kind="stable")], np.sort(of)
-                for step in range(1, len(own)):
-                    same = of[step:] == of[:-step]
-                    if not same.any():
-                        break
-                    pairs = mixed(own_sorted[:-step][same] * np.uint64(3) + mixed(own_sorted[step:][same] + np.uint64(classes)))
-                    keys.append(pairs.view(np.int64))
-                    nodes.append(np.full(len(pairs), node))
-                    sizes.append(np.full(len(pairs), n))
-        if keys:
-            yield pd.DataFrame({"key": np.concatenate(keys), "node": np.concatenate(nodes), "n_shingles": np.concatenate(sizes)})
+        rows = []
+        for low, node, n, own in zip(batch["lowest"], batch["node"], batch["n_shingles"], batch["frequent"]):
+            if low != lowest or len(seen) > 1_000_000:
+                lowest, first, seen = low, node, set()
+            keys = _combinations(np.asarray(own, np.int64), n).tolist()
+            if keys:
+                rows.append((low, node, n))
+                rows += [(k, first, n) for k in set(keys) - seen]
+                seen.update(keys)
+        yield pd.DataFrame(rows, columns=["key", "node", "n_shingles"], dtype="int64")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +186,8 @@ def candidate_pairs(listed: DataFrame) -> DataFrame:
     joined = common.where("common > 1 OR least(na, nb) < 100").join(often("a"), "a", "left").join(often("b"), "b", "left")
     both = F.least(F.coalesce("often_a", F.lit(0)), F.coalesce("often_b", F.lit(0)))
     rare = joined.where(F.col("common") + both >= F.least(must(F.col("na")), must(F.col("nb"))))
-    combined = frequent.mapInPandas(_combine, "key long, node long, n_shingles long")
+    together = frequent.withColumn("lowest", F.array_min("frequent")).repartition("lowest").sortWithinPartitions("lowest", "node")
+    combined = together.mapInPandas(_combine, "key long, node long, n_shingles long")
     return rare.select("a", "b").union(sorted_(combined).mapInArrow(_stars, "a long, b long"))
 
 
