@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
+from trigon.functions.text import trim_control
 from trigon.operators import edges as E
 from trigon.operators import triangles as T
+from trigon.operators.metrics import wedge_counts
+from trigon.operators.skew import MAX_HOT_KEYS, hot_keys
 from trigon.sources import text as P
 
 MIN = -(2**63)
@@ -99,7 +106,7 @@ def test_parse_good_and_short_lines(spark):
 def test_bad_line_fails_every_action(spark, bad):
     df = P.parse_edges(lines(spark, ["1 2", bad]))
     for action in (lambda: df.count(), lambda: df.collect(), lambda: T.triangle_count(df).collect()):
-        with pytest.raises((PySparkException, AnalysisException, Exception)):
+        with pytest.raises((PySparkException, Py4JJavaError), match=f"bad edge line: {re.escape(bad)}"):
             action()
 
 
@@ -127,3 +134,23 @@ def test_key_value_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in P.read_key_values(spark, path).collect()) == sorted(tuple(r) for r in records.collect())
     with pytest.raises(Exception):
         P.write_key_values(records, path)
+
+
+@pytest.mark.parametrize("end", ["\u0085", "\u2028", "\u2029"])
+def test_only_control_characters_and_spaces_are_trimmed(spark, end):
+    """A Unicode line separator at the end is a token, so the space before it separates."""
+    row = spark.createDataFrame([(f" 1 2 {end}",), (f"1 {end}",), ("1 2 \r\n",)], "line string")
+    kept = [r[0] for r in row.select(trim_control("line")).collect()]
+    assert kept == [f"1 2 {end}", f"1 {end}", "1 2"]
+
+
+def test_wedges_are_counted_in_whole_numbers(spark):
+    degrees = spark.createDataFrame([(1, 282842715)], "vertex long, degree long")
+    assert degrees.select(wedge_counts(degrees)).first()[0] == 282842715 * 282842714 // 2
+
+
+def test_every_key_above_the_budget_is_split(spark):
+    freq = spark.range(1, 3001).select(F.col("id").alias("k"), (F.col("id") * 10).alias("n"))
+    hot = {r["_hot_k"]: r["_n_salts"] for r in hot_keys(freq, "k", "n").collect()}
+    budget = max(40, sum(range(1, 3001)) * 10 / MAX_HOT_KEYS)
+    assert hot == {k: math.ceil(k * 10 / budget) for k in range(1, 3001) if k * 10 > budget}

@@ -147,3 +147,22 @@ def test_scan_lines_reads_nested_folders_and_skips_hidden(spark, tmp_path):
     got = sorted(r.value for r in P.scan_lines(spark, root).collect())
     assert got == [" a ", "1 2", "3 4"]
     assert P.scan_lines(spark, root).where(F.col("value") == "9 9").count() == 0
+
+
+def test_late_events_reach_the_edge_table(spark, tmp_path):
+    """An event five days behind the others is new all the same; a replay of it is not."""
+    at = datetime.datetime(2026, 3, 10, tzinfo=datetime.timezone.utc)
+    late = at - datetime.timedelta(days=5)
+    names = spark.createDataFrame([], SCHEMA).columns
+
+    def row(event, follower, followee, when):
+        known = {"event_id": event, "follower_id": follower, "followee_id": followee, "followed_at": when, "ingested_at": when}
+        return tuple(known.get(n) for n in names)
+
+    source = str(tmp_path / "src")
+    for rows in ([row(1, 1, 2, at)], [row(2, 3, 4, at)], [row(3, 5, 6, late)], [row(3, 5, 6, late)]):
+        write_stream_files(spark, source, rows)
+    events = stream_edges.follow_event_stream(spark, source, SCHEMA, max_files_per_trigger=1)
+    stream_edges.ingest_follow_edges(events, str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.u, r.v, r.n_events) for r in stream_edges.read_edge_table(spark, str(tmp_path / "table")).collect())
+    assert got == [(1, 2, 1), (3, 4, 1), (5, 6, 1)]

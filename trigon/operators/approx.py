@@ -96,13 +96,13 @@ def approx_vertex_triangle_counts(
     )
 
 
-def approx_edge_count(pairs: DataFrame, src: str = "src", dst: str = "dst", rsd: float = 0.005) -> DataFrame:
-    """One row ``n_edges_estimate``: distinct undirected non-loop edges, by HyperLogLog++.
+def approx_edge_count(pairs: DataFrame, src: str = "src", dst: str = "dst", log_size: int = 16) -> DataFrame:
+    """One row ``n_edges_estimate``: distinct undirected non-loop edges, from a HyperLogLog sketch.
 
     Repeats and reverse directions hash to the same canonical pair, so they do not
-    raise the estimate; the relative standard error is ``rsd``.
+    raise the estimate. A sketch of ``2 ** log_size`` counters has a relative standard
+    error of about ``0.9 / 2 ** (log_size / 2)``, under 0.4% by default.
     """
     canon = canonical_edges(pairs, src, dst)
-    return canon.agg(
-        F.approx_count_distinct(F.xxhash64("u", "v"), rsd=rsd).cast("double").alias("n_edges_estimate")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("u", "v"), F.lit(log_size))
+    return canon.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_edges_estimate"))

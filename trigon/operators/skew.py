@@ -4,20 +4,15 @@ Graph joins are keyed by vertex, and vertex frequencies are as skewed as the
 degrees: in a follow graph a mass-follow bot or a celebrity can end a third of all
 edges. A plain shuffle join sends every row of such a key to one task.
 
-``hot_keys`` picks the most frequent keys from a table of exact frequencies (the
-degree table, in practice). It keeps at most ``max_keys`` rows, so it can be
-broadcast with a proven size bound. ``salted_join`` then spreads each hot key
-over ``ceil(frequency / rows_per_task)`` salts. Rows of the large side get a salt
-from a hash of their other columns; rows of the small side for a hot key are
-copied once per salt. Cold keys keep salt 0 and join as usual, and no row is
+``hot_keys`` lists the keys that need splitting, from a table of exact frequencies (the
+degree table, in practice). A task's budget is at least one part in 10,000 of all rows, so
+never more than 10,000 keys are above it, and the list can be broadcast at any data size.
+``salted_join`` then spreads each hot key over ``ceil(frequency / budget)`` salts. Rows of
+the large side get a salt from a hash of their other columns; rows of the small side for a
+hot key are copied once per salt. Cold keys keep salt 0 and join as usual, and no row is
 dropped or duplicated in the result.
 
-The thresholds come from the session configuration, so a job can be tuned
-without code changes:
-
-* ``trigon.skew.rowsPerTask`` (default 1,000,000): a key with more rows than this is hot.
-* ``trigon.skew.maxHotKeys`` (default 10,000): at most this many hot keys are salted.
-* ``trigon.skew.maxSalts`` (default 4,096): the most tasks one key is spread over.
+The session setting ``trigon.skew.rowsPerTask`` (default 1,000,000) is the lowest budget.
 """
 
 from __future__ import annotations
@@ -28,12 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_KEY = "trigon.skew.rowsPerTask"
-MAX_HOT_KEYS_KEY = "trigon.skew.maxHotKeys"
-MAX_SALTS_KEY = "trigon.skew.maxSalts"
-
 DEFAULT_ROWS_PER_TASK = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
-DEFAULT_MAX_SALTS = 4_096
+MAX_HOT_KEYS = 10_000
 
 HOT_PREFIX = "_hot_"
 N_SALTS = "_n_salts"
@@ -50,27 +41,19 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 
 def hot_keys(freq: DataFrame, keys: str | Sequence[str], freq_col: str) -> DataFrame:
-    """A bounded table of the keys that need splitting, with their salt counts.
+    """The keys that need splitting, with their salt counts: at most ``MAX_HOT_KEYS`` rows.
 
     ``freq`` holds one row per key with an upper bound on how often the key occurs
-    on the large side of later joins. Only keys above the per-task row budget are
-    listed, most frequent first, and never more than the configured maximum, so the
-    result is safe to broadcast at any data size. Columns are ``_hot_<key>`` for
-    each key column and ``_n_salts``.
+    on the large side of later joins. Every key above the budget is listed. Columns are
+    ``_hot_<key>`` for each key column and ``_n_salts``.
     """
     keys = _as_list(keys)
-    spark = freq.sparkSession
-    rows_per_task = _conf_int(spark, ROWS_PER_TASK_KEY, DEFAULT_ROWS_PER_TASK)
-    max_keys = _conf_int(spark, MAX_HOT_KEYS_KEY, DEFAULT_MAX_HOT_KEYS)
-    max_salts = _conf_int(spark, MAX_SALTS_KEY, DEFAULT_MAX_SALTS)
-    return (
-        freq.where(F.col(freq_col) > F.lit(rows_per_task))
-        .orderBy(F.desc(freq_col), *[F.asc(k) for k in keys])
-        .limit(max_keys)
-        .select(
-            *[F.col(k).alias(HOT_PREFIX + k) for k in keys],
-            F.least(F.ceil(F.col(freq_col) / F.lit(rows_per_task)), F.lit(max_salts)).cast("int").alias(N_SALTS),
-        )
+    lowest = _conf_int(freq.sparkSession, ROWS_PER_TASK_KEY, DEFAULT_ROWS_PER_TASK)
+    total = freq.agg(F.sum(F.col(freq_col).cast("double"))).scalar()
+    budget = F.greatest(F.lit(float(lowest)), F.coalesce(total, F.lit(0.0)) / F.lit(MAX_HOT_KEYS))
+    return freq.where(F.col(freq_col) > budget).select(
+        *[F.col(k).alias(HOT_PREFIX + k) for k in keys],
+        F.ceil(F.col(freq_col) / budget).cast("int").alias(N_SALTS),
     )
 
 

@@ -117,11 +117,6 @@ def triangle_listing(edges: DataFrame) -> DataFrame:
     return TrianglePlan(edges).listing()
 
 
-def count_triangles(edges: DataFrame) -> DataFrame:
-    """One row ``n_triangles`` for a distinct edge table."""
-    return TrianglePlan(edges).count()
-
-
 def loop_surplus(edges: DataFrame, loops: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """One row ``n``: distinct edges ``(u, v)`` whose lower end ``u`` has a self-loop.
 

@@ -173,7 +173,7 @@ def wedge_load_top_vertices(spark: SparkSession, tables: str, k: int = 20) -> Da
     """
     fwd = E.forward_degrees(graph_edges(spark, tables))
     n = F.col("n_forward").cast("long")
-    loads = fwd.select("vertex", n.alias("n_forward"), (n * (n - F.lit(1)) / F.lit(2)).cast("long").alias("n_wedges"))
+    loads = fwd.select("vertex", n.alias("n_forward"), F.shiftright(n * (n - F.lit(1)), 1).alias("n_wedges"))
     ranked = M.top_k(loads, k, [F.desc("n_wedges"), F.asc("vertex")])
     return ranked.select(F.col("rank").cast("int"), "vertex", "n_forward", "n_wedges")
 

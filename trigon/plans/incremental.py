@@ -62,7 +62,7 @@ def graph_totals(spark: SparkSession, path: str, prefix: str) -> dict[str, DataF
     stored = spark.read.parquet(path)
     return {
         f"n_edges_{prefix}": stored.agg(F.count(F.lit(1))),
-        f"n_triangles_{prefix}": stored.agg(F.coalesce(F.sum("support"), F.lit(0)) / F.lit(3)),
+        f"n_triangles_{prefix}": stored.agg(F.expr("coalesce(sum(support), 0L) div 3")),
     }
 
 

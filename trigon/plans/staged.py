@@ -28,7 +28,7 @@ from trigon.operators import edges as E
 from trigon.operators import keyvalue as KV
 from trigon.operators import triangles as T
 from trigon.sources import text as P
-from trigon.storage import child_dirs, is_committed, path_exists, publish
+from trigon.storage import child_dirs, cut_lineage, is_committed, path_exists, publish
 
 EDGE_MARKER = -1
 
@@ -61,7 +61,7 @@ def pair_records_job(spark: SparkSession, input_path: str, output_path: str) ->
     Loops are kept, so a looped vertex is its own forward neighbour.
     """
     edges = edges_from_text(spark, input_path, self_loops=E.SELF_LOOPS_KEEP)
-    records = T.pair_records(edges)
+    records = cut_lineage(T.pair_records(edges))
     on_disk = records.select(
         F.concat_ws(",", "u", "v").alias("key"), F.coalesce(F.col("apex"), F.lit(EDGE_MARKER)).alias("value")
     )
@@ -86,7 +86,7 @@ def edge_counts_from_records(records: DataFrame) -> DataFrame:
 
 def edge_counts_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Stage 2: read pair records, write ``result<TAB>n`` per edge; return ``(u, v, n_triangles)``."""
-    counts = edge_counts_from_records(P.read_key_values(spark, input_path))
+    counts = cut_lineage(edge_counts_from_records(P.read_key_values(spark, input_path)))
     P.write_key_values(counts.select(F.lit("result").alias("key"), F.col("n_triangles").alias("value")), output_path)
     return counts
 
@@ -116,9 +116,12 @@ def _run_stage(spark: SparkSession, stage_root: str, build, attempt: str) -> str
     return path
 
 
-def staged_triangle_count(spark: SparkSession, input_path: str, output_path: str, work_path: str) -> DataFrame:
+def staged_triangle_count(spark: SparkSession, input_path: str, output_path: str, work_path: str | None = None) -> DataFrame:
     """Restartable triangle count: ``result<TAB>N`` in ``output_path``, stages in ``work_path``.
 
+    Without ``work_path`` stages lie beside the output, in a folder named after it, so the
+    same input and output are all that a rerun needs to resume.
+
     Stages are the distinct edges, the per-edge credited counts and the total
     line. Each runs into its own attempt folder under ``work_path`` and counts as
     finished once Spark has committed it, so a run that was stopped at any point
@@ -127,7 +130,7 @@ def staged_triangle_count(spark: SparkSession, input_path: str, output_path: str
     ``output_path`` in one rename, so the output is never partial or doubled. A
     rerun after success leaves the output as it is.
     """
-    work = work_path.rstrip("/")
+    work = (work_path or f"{output_path.rstrip('/')}.stages").rstrip("/")
     attempt = uuid.uuid4().hex
     if not path_exists(spark, output_path):
         edges_path = _run_stage(spark, f"{work}/edges", lambda: edges_from_text(spark, input_path), attempt)
