@@ -217,8 +217,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that also stand in another document.
 
     Returns doc_id, first_word and last_word (not included, from 0), n_words, first_doc_id
-    and copied. Overlapping passages are joined. ``first_doc_id`` is the lowest id known to
-    hold the passage; it is the document's own where ``copied`` is false. Words are what white
+    and copied. Overlapping passages are joined. A copied passage also stands in
+    ``first_doc_id``, a document with a lower id; the first document that has a passage names
+    itself, with ``copied`` false. Words are what white
     space separates, compared exactly. Null texts and texts of under 50 words have no rows,
     and rows without a doc_id take no part.
     """
@@ -229,12 +230,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id", "copied").orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     islands = matches.withColumn("new", F.coalesce((F.col("first") > before).cast("int"), F.lit(1)))
-    return (
+    joined = (
         islands.withColumn("island", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "copied", "island")
         .agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.min("source").alias("first_doc_id"))
-        .select("doc_id", "first_word", "last_word", (F.col("last_word") - F.col("first_word")).alias("n_words"), "first_doc_id", "copied")
     )
+    # the first of a batch may turn out to be a copy itself; then only that counts
+    so_far = Window.partitionBy("doc_id").orderBy("first_word", F.desc("copied")).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.max(F.when(F.col("copied"), F.col("last_word"))).over(so_far)
+    known = joined.withColumn("covered", covered).where("copied OR covered IS NULL OR covered < last_word")
+    return known.select("doc_id", "first_word", "last_word", (F.col("last_word") - F.col("first_word")).alias("n_words"), "first_doc_id", "copied")
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:
