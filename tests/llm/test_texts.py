@@ -84,7 +84,7 @@ def test_fingerprints_estimate_similarity():
     base = prose(rng, 400)
     one, other = " ".join(base), " ".join(base[:300] + prose(rng, 100))
     a, b = (fingerprints.signature(t, 512) for t in (one, other))
-    alike = np.mean([a[i : i + 4] == b[i : i + 4] for i in range(0, len(a), 4)])
+    alike = np.mean([a[i : i + 2] == b[i : i + 2] for i in range(0, len(a), 2)])
     assert alike == pytest.approx(300 / 500, abs=0.1)
     assert fingerprints.signature(one + " ") == fingerprints.signature(one)
     assert fingerprints.signature(None) == fingerprints.signature(" \n") != fingerprints.signature("x")

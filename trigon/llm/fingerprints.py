@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from trigon.llm.words import mixed, word_hashes
 
@@ -49,11 +49,11 @@ def _draws(samples: int) -> tuple[np.ndarray, ...]:
     return r, log_c, beta, ranks
 
 
-def signature(text: str | None, samples: int = SAMPLES) -> str:
-    """The fingerprint of a text: four hex digits per sample. A text without words has its own fixed one."""
+def signature(text: str | None, samples: int = SAMPLES) -> bytes:
+    """The fingerprint of a text: two bytes per sample. A text without words has its own fixed one."""
     bag = Counter((text or "").encode().split())
     if not bag:
-        return "0000" * samples
+        return bytes(2 * samples)
     terms = word_hashes(bag)
     weights = np.fromiter(bag.values(), np.int64, len(bag))
     at = (terms & np.uint64(TABLE_TERMS - 1)).astype(np.intp)
@@ -66,7 +66,7 @@ def signature(text: str | None, samples: int = SAMPLES) -> str:
     best = ranks.argmin(axis=1)
     each = np.arange(samples)
     steps = _steps(weights[best], r[each, at[best]], beta[each, at[best]]).astype(np.int64).view(np.uint64)
-    return (mixed(terms[best] + mixed(steps)) >> np.uint64(48)).astype(">u2").tobytes().hex()
+    return (mixed(terms[best] + mixed(steps)) >> np.uint64(48)).astype(">u2").tobytes()
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAMPLES) -> DataFrame:
@@ -76,7 +76,7 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAMP
     Null and empty texts have the fingerprint of a text without words.
     """
     kept = [f for f in df.schema.fields if f.name not in columns]
-    schema = StructType([*kept, *[StructField(c, StringType()) for c in columns.values()]])
+    schema = StructType([*kept, *[StructField(c, BinaryType()) for c in columns.values()]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,10 +86,15 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAMP
     return df.mapInPandas(run, schema)
 
 
+def as_text(fingerprint: Column) -> Column:
+    """A binary value in lower-case hex digits."""
+    return F.lower(F.hex(fingerprint))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal samples of two fingerprints: an estimate of their texts' similarity, from 0 to 1."""
-    starts = F.sequence(F.lit(1), F.length(one), F.lit(4))
-    equal = F.filter(starts, lambda i: F.substring(one, i, F.lit(4)) == F.substring(other, i, F.lit(4)))
+    starts = F.sequence(F.lit(1), F.length(one), F.lit(2))
+    equal = F.filter(starts, lambda i: F.substring(one, i, F.lit(2)) == F.substring(other, i, F.lit(2)))
     return F.size(equal) / F.size(starts)
 
 
