@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon.operators import directed as D
 from trigon.operators import edges as E
 from trigon.operators import keyvalue as KV
 from trigon.operators import metrics as M
@@ -225,6 +226,16 @@ def friend_recommendations(spark: SparkSession, tables: str, k: int = 10) -> Dat
     return R.friend_recommendations(edges, E.vertex_degrees(edges), k)
 
 
+def friend_recommendations_min_common(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """``friend_recommendations`` with ``has_min_common``: whether two or more shared contacts support a row."""
+    return friend_recommendations(spark, tables, k).withColumn("has_min_common", F.col("n_common") >= 2)
+
+
+def directed_triangle_census(spark: SparkSession, tables: str) -> DataFrame:
+    """``(pattern, n_triangles)``: triangles by who follows whom; all seven patterns, also with none."""
+    return D.triangle_census(follow_pairs(follows(spark, tables)))
+
+
 def edge_follow_times(spark: SparkSession, tables: str) -> DataFrame:
     """``(u, v, t)``: each edge with its first non-null ``followed_at`` in either direction."""
     f = follows(spark, tables).select(
