@@ -66,8 +66,8 @@ def _with_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     hot_cols = [c for c in hot.columns if c != N_SALTS]
     if len(hot_cols) != len(keys):
         raise ValueError(f"hot table has keys {hot_cols}, join keys are {keys}")
-    cond = [df[k] == hot[h] for h, k in zip(hot_cols, keys)]
-    return df.join(F.broadcast(hot), cond, "left").drop(*[hot[h] for h in hot_cols])
+    cond = [F.col(k) == F.col(h) for h, k in zip(hot_cols, keys)]
+    return df.join(F.broadcast(hot), cond, "left").drop(*hot_cols)
 
 
 def salted_join(
@@ -101,3 +101,30 @@ def salted_join(
         ),
     ).drop(N_SALTS)
     return salted_big.join(copied_small, [*keys, SALT], how).drop(SALT)
+
+
+def _with_edge_salts(df: DataFrame, ends: Sequence[str], hot_vertices: DataFrame) -> DataFrame:
+    """``df`` with ``_n_salts`` for the edge ``ends``: the lower salt count of its two vertices."""
+    vertex = next(c for c in hot_vertices.columns if c != N_SALTS)
+    counts = []
+    for i, end in enumerate(ends):
+        listed = hot_vertices.select(F.col(vertex).alias(f"_end_{i}"), F.col(N_SALTS).alias(f"_salts_{i}"))
+        df = df.join(F.broadcast(listed), F.col(end) == F.col(f"_end_{i}"), "left").drop(f"_end_{i}")
+        counts.append(F.coalesce(F.col(f"_salts_{i}"), F.lit(1)))
+    return df.withColumn(N_SALTS, F.least(*counts)).drop("_salts_0", "_salts_1")
+
+
+def triangle_edge_join(
+    triangles: DataFrame, edge_values: DataFrame, ends: Sequence[str], hot_vertices: DataFrame, third: str
+) -> DataFrame:
+    """Join rows of triangles to the values of their edge ``ends``, splitting edges between hubs.
+
+    An edge lies in no more triangles than either end has neighbours, so the list of hot
+    vertices (``hot_keys`` of the degrees) is enough to split an edge that millions of
+    triangles share. ``edge_values`` has one row per edge; ``third`` is the vertex opposite it.
+    """
+    ends = list(ends)
+    n = F.col(N_SALTS)
+    rows = _with_edge_salts(triangles, ends, hot_vertices).withColumn(SALT, F.pmod(F.xxhash64(third), n).cast("int")).drop(N_SALTS)
+    copies = _with_edge_salts(edge_values, ends, hot_vertices).withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1))).drop(N_SALTS)
+    return rows.join(copies, [*ends, SALT]).drop(SALT)

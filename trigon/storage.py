@@ -55,6 +55,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class RoundTable:
+    """The current table of an iterative job, in the shared checkpoint folder.
+
+    Each round saves its result here, which cuts the lineage as ``cut_lineage`` does. Once a
+    round's table is complete, the one before it is deleted, so disk use does not grow with
+    the rounds. Only folders that this object wrote are deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path: str | None = None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the current table and read it back; the previous one can't be read after."""
+        path = scratch_path(self._spark, "round")
+        df.write.parquet(path)
+        if self._path is not None:
+            fs, previous = _fs(self._spark, self._path)
+            fs.delete(previous, True)
+        self._path = path
+        return self._spark.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
