@@ -8,8 +8,12 @@ from collections import defaultdict
 import pytest
 
 from tests.conftest import tables_dir
+from trigon.operators.incremental import triangles_with_new_edges
+from trigon.operators.skew import ROWS_PER_TASK_KEY
+from trigon.operators.temporal import triangle_closing_times
 from trigon.operators.truss import triangle_communities, truss_numbers
 from trigon.plans import follow_graph
+from trigon.storage import RoundTable, path_exists
 
 
 def brute_truss(edges: set[tuple[int, int]]) -> dict[tuple[int, int], int]:
@@ -68,6 +72,31 @@ def edge_frame(spark, edges):
     return spark.createDataFrame(sorted(edges), "u long, v long")
 
 
+def test_edge_shared_by_most_triangles_is_split(spark):
+    """Two hubs joined to each other and to everyone: their edge lies in every triangle."""
+    edges = {(1, 2)} | {(hub, x) for hub in (1, 2) for x in range(3, 40)}
+    frame = edge_frame(spark, edges)
+    times = frame.selectExpr("u", "v", "timestamp_seconds(u * 100 + v) AS t")
+    before = spark.conf.get(ROWS_PER_TASK_KEY, None)
+    spark.conf.set(ROWS_PER_TASK_KEY, "5")
+    try:
+        assert {(r.u, r.v): r.truss for r in truss_numbers(frame).collect()} == brute_truss(edges)
+        closed = {(r.a, r.b, r.c, int(r.s)) for r in triangle_closing_times(times).selectExpr("*", "unix_seconds(closed_at) AS s").collect()}
+        assert closed == {(1, 2, x, 200 + x) for x in range(3, 40)}
+        old, new = frame.where("u != 1 OR v != 2"), frame.where("u = 1 AND v = 2")
+        assert triangles_with_new_edges(old, new).count() == 37
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_KEY) if before is None else spark.conf.set(ROWS_PER_TASK_KEY, before)
+
+
+def test_only_the_latest_round_is_kept(spark):
+    rounds = RoundTable(spark)
+    first = rounds.save(spark.range(3)).inputFiles()[0]
+    second = rounds.save(spark.range(4))
+    assert second.count() == 4
+    assert not path_exists(spark, first)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_truss_matches_peeling(spark, seed):
     edges = random_graph(seed)
