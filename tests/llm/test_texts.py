@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -56,6 +57,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_sets_without_combinations_do_not_split_a_family():
+    rng = np.random.default_rng(6)
+    shared = np.sort(rng.integers(1, 2**62, 40))
+    rows = [(shared[0], 1, 5000, shared[:1]), (shared[0], 2, 300, shared), (shared[1], 3, 300, shared[1:])]
+    batch = pd.DataFrame(rows, columns=["lowest", "node", "n_shingles", "frequent"])
+    keys = pd.concat(similar._combine(iter([batch])))
+    assert set(keys["node"]) == {2, 3}
+    assert set(keys["key"][keys["node"] == 2]) & set(keys["key"][keys["node"] == 3])
+
+
 def test_no_documents(spark):
     empty = docs_frame(spark, ["x"]).limit(0)
     assert similar.similar_groups(empty).count() == 0

@@ -145,17 +145,18 @@ def _combinations(own: np.ndarray, n: int) -> np.ndarray:
 def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keys of frequent shingles, from sets sorted by their lowest frequent shingle.
 
-    Sets with the same lowest one are a family already. The first stands for all of them, so
-    copies of a text add one key each, and a combination counts once for the family.
+    Sets with the same lowest one are a family already, apart from those without a combination.
+    The first of the family stands for all of it, so copies of a text add one key each, and a
+    combination counts once for the family.
     """
     lowest, first, seen = None, None, set()
     for batch in batches:
         rows = []
         for low, node, n, own in zip(batch["lowest"], batch["node"], batch["n_shingles"], batch["frequent"]):
-            if low != lowest or len(seen) > 1_000_000:
-                lowest, first, seen = low, node, set()
             keys = _combinations(np.asarray(own, np.int64), n).tolist()
             if keys:
+                if low != lowest or len(seen) > 1_000_000:
+                    lowest, first, seen = low, node, set()
                 rows.append((low, node, n))
                 rows += [(k, first, n) for k in set(keys) - seen]
                 seen.update(keys)
