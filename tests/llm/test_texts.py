@@ -101,6 +101,15 @@ def test_fingerprints_estimate_similarity():
     assert fingerprints.signature(None) == fingerprints.signature(" \n") != fingerprints.signature("x")
 
 
+@pytest.mark.parametrize("often", [1, 6])
+def test_late_and_rare_words_of_long_texts_count(often):
+    common = [f"common{i}" for i in range(5000)] * often
+    kept, old, new = ([f"{name}{i}" for i in range(n)] for name, n in (("kept", 5000), ("old", 10_000), ("new", 10_000)))
+    a, b = (np.frombuffer(fingerprints.signature(" ".join(common + kept + own), 1024), ">u2") for own in (old, new))
+    same = len(common) + len(kept)
+    assert np.mean(a == b) == pytest.approx(same / (same + 20_000), abs=0.06)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(6)
     texts = [" ".join(prose(rng, rng.randint(0, 900))) for _ in range(60)] + [None, "", "a   b \n\n c", "<|endoftext|> x  ", " y"]

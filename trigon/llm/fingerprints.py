@@ -7,8 +7,8 @@ rank is the sample. Two texts get the same sample with a probability equal to th
 generalised Jaccard similarity (sum of lower weights over sum of higher weights), so the
 share of equal samples estimates it.
 
-The draws come from a table indexed by a term's hash, which is made from a seed in every
-worker and stays the same for every document, partition and run.
+The draws of a term depend on its own hash alone, so they are the same in every document,
+partition and run, and terms have a chance by their weight however long the text is.
 """
 
 from __future__ import annotations
@@ -26,27 +26,31 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from trigon.llm.words import mixed, word_hashes
 
 SAMPLES = 64
-#: Terms whose hashes fall into one column of the table share their draws; the one that comes first then wins.
-TABLE_TERMS = 1 << 12
-#: Ranks are looked up for weights up to this one, and computed above it.
-TABLE_WEIGHT = 8
-
-
-def _steps(weights: np.ndarray, r: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(weights).astype(np.float32) / r + beta)
+#: Values that a gamma variable can take, one for each value of 16 bits of a hash.
+GAMMA_VALUES = 1 << 16
+#: Terms of a text whose draws are held at once.
+TERMS_AT_ONCE = 1 << 14
 
 
 @cache
-def _draws(samples: int) -> tuple[np.ndarray, ...]:
-    """r, log c and beta of the method per sample and term, and the ranks that the lowest weights give."""
-    rng = np.random.Generator(np.random.PCG64(20))
-    shape = (samples, TABLE_TERMS)
-    r = rng.gamma(2.0, 1.0, shape).astype(np.float32)
-    log_c = np.log(rng.gamma(2.0, 1.0, shape)).astype(np.float32)
-    beta = rng.random(shape, dtype=np.float32)
-    weights = range(1, TABLE_WEIGHT + 1)
-    ranks = np.concatenate([log_c - r * (_steps(np.float32(w), r, beta) - beta + 1) for w in weights], axis=1)
-    return r, log_c, beta, ranks
+def _gamma() -> tuple[np.ndarray, np.ndarray]:
+    """Equally likely values of a gamma variable of shape 2, and their logarithms."""
+    grid = np.geomspace(1e-4, 40, 200_000)
+    values = np.interp((np.arange(GAMMA_VALUES) + 0.5) / GAMMA_VALUES, 1 - (1 + grid) * np.exp(-grid), grid)
+    return values.astype(np.float32), np.log(values).astype(np.float32)
+
+
+def _lowest(terms: np.ndarray, weights: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank, hash and quantised weight of the term of lowest rank, for each sample."""
+    gamma, log_gamma = _gamma()
+    drawn = mixed(terms ^ mixed(np.arange(1, samples + 1, dtype=np.uint64))[:, None])
+    parts = drawn.view(np.uint16).reshape(samples, len(terms), 4)
+    r, log_c = gamma[parts[:, :, 0]], log_gamma[parts[:, :, 1]]
+    beta = (drawn >> np.uint64(40)).astype(np.float32) * np.float32(2**-24)
+    steps = np.floor(np.log(weights).astype(np.float32) / r + beta)
+    ranks = log_c - r * (steps - beta + 1)
+    best, each = ranks.argmin(axis=1), np.arange(samples)
+    return ranks[each, best], terms[best], steps[each, best]
 
 
 def signature(text: str | None, samples: int = SAMPLES) -> bytes:
@@ -56,17 +60,11 @@ def signature(text: str | None, samples: int = SAMPLES) -> bytes:
         return bytes(2 * samples)
     terms = word_hashes(bag)
     weights = np.fromiter(bag.values(), np.int64, len(bag))
-    at = (terms & np.uint64(TABLE_TERMS - 1)).astype(np.intp)
-    r, log_c, beta, low_ranks = _draws(samples)
-    ranks = low_ranks.take(at + TABLE_TERMS * (np.minimum(weights, TABLE_WEIGHT) - 1), axis=1)
-    high = np.flatnonzero(weights > TABLE_WEIGHT)
-    if len(high):
-        own, shift = r[:, at[high]], beta[:, at[high]]
-        ranks[:, high] = log_c[:, at[high]] - own * (_steps(weights[high], own, shift) - shift + 1)
-    best = ranks.argmin(axis=1)
-    each = np.arange(samples)
-    steps = _steps(weights[best], r[each, at[best]], beta[each, at[best]]).astype(np.int64).view(np.uint64)
-    return (mixed(terms[best] + mixed(steps)) >> np.uint64(48)).astype(">u2").tobytes()
+    starts = range(0, len(bag), TERMS_AT_ONCE)
+    found = [_lowest(terms[i : i + TERMS_AT_ONCE], weights[i : i + TERMS_AT_ONCE], samples) for i in starts]
+    ranks, best, steps = (np.stack(x) for x in zip(*found))
+    at = ranks.argmin(axis=0), np.arange(samples)
+    return (mixed(best[at] + mixed(steps[at].astype(np.int64).view(np.uint64))) >> np.uint64(48)).astype(">u2").tobytes()
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAMPLES) -> DataFrame:
