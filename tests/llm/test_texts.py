@@ -90,6 +90,41 @@ def test_shared_passages_stay_in_the_first_document(spark):
     assert all(left[i].text == texts[i] for i in range(5, len(texts)))
 
 
+def repeated_words(texts: list[str]) -> dict[bool, set[tuple[int, int]]]:
+    """Words (document, position) of all windows of 50 words that several documents have, by whether an earlier one has them."""
+    places: dict[tuple, list] = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 49):
+            places.setdefault(tuple(words[at : at + 50]), []).append((i, at))
+    found: dict[bool, set[tuple[int, int]]] = {True: set(), False: set()}
+    for own in places.values():
+        if len({i for i, _ in own}) > 1:
+            for i, at in own:
+                found[i != own[0][0]] |= {(i, at + k) for k in range(50)}
+    return found
+
+
+@pytest.mark.parametrize("often", [2, 256])
+@pytest.mark.parametrize("batches", [1, 6])
+def test_every_repeated_window_is_found(spark, monkeypatch, batches, often):
+    monkeypatch.setattr(repeats, "OFTEN", often)
+    rng = random.Random(9)
+    snippet, twice = prose(rng, 40), prose(rng, 60)
+    texts = [" ".join(prose(rng, 40) + snippet + prose(rng, 40)) for _ in range(60)]
+    for _ in range(12):  # passages that end in the snippet, each in two documents
+        passage = prose(rng, 20) + snippet
+        for _ in range(2):
+            texts.insert(rng.randrange(len(texts)), " ".join(prose(rng, 30) + passage + prose(rng, 30)))
+    texts.insert(5, " ".join(prose(rng, 9) + twice + prose(rng, 9)))
+    texts.append(" ".join(twice + prose(rng, 30) + twice + prose(rng, 5)))
+    expected = repeated_words(texts)
+    rows = repeats.repeated_passages(docs_frame(spark, texts).repartitionByRange(batches, "doc_id")).collect()
+    got = {copied: {(r.doc_id, k) for r in rows if r.copied == copied for k in range(r.first_word, r.last_word)} for copied in (True, False)}
+    assert expected[True] <= got[True] and expected[True] | expected[False] <= got[True] | got[False]
+    assert len(got[True] - expected[True]) <= 3  # the words around a passage are compared by short hashes
+
+
 def test_fingerprints_estimate_similarity():
     rng = random.Random(5)
     base = prose(rng, 400)

@@ -3,18 +3,18 @@
 Of all suffixes of all texts, only those are kept that start at a minimiser: the position
 whose run of ANCHOR words has the lowest hash among its neighbours. Which positions these
 are depends on the words alone, and they are so dense that every passage of PASSAGE words
-holds the same one in every text. The kept suffixes are sorted, so that equal passages
-become neighbours, and a match is extended to the right and to the left, word by word. A
-match counts if it spans at least PASSAGE words.
+holds the same one in every text.
 
-A suffix carries short hashes of the words on either side, as far as a passage can reach;
-longer passages show up as overlapping matches at several minimisers. The first document
-(by id) that has a passage keeps it, and all others are compared with that one, so the
+A suffix carries short hashes of the words on either side, as far as a passage can reach.
+From these follow hashes of all windows of PASSAGE words around its anchor. Windows with
+equal hashes are the same passage; longer passages show up as overlapping windows. The
+first document (by id) that has a window keeps it, and in all others it is a copy, so the
 work follows the number of suffixes, not of pairs.
 
-Suffixes are resolved twice: within each batch of documents, where all but the first copy
-of a passage drop out, and then across all batches. So even a passage in most documents
-sends only one suffix per batch to the task that settles it.
+Suffixes are resolved twice: within each batch of documents, where suffixes that only have
+copied windows drop out, and then across all batches. An anchor that very many suffixes
+share would bring them all to one task. Its windows are sent one by one instead, so only
+equal windows meet, and each batch sends only those of the first document that has them.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ NEIGHBOURS = PASSAGE - ANCHOR + 1
 REACH = PASSAGE - ANCHOR
 #: Documents whose suffixes are resolved together before the shuffle.
 DOCUMENTS_AT_ONCE = 5000
+#: Suffixes with the same anchor, from which on their windows are sent one by one.
+OFTEN = 256
 
 FIELDS = "part long, anchor long, around binary, doc_id long, at int, first int, last int, source long"
 
@@ -97,64 +100,102 @@ def suffixes(texts: list[str | None], ids: np.ndarray) -> dict[str, np.ndarray]:
     return {"anchor": anchors.view(np.int64), "around": around, "doc_id": ids[doc], "at": (at - begins[at] if len(at) else at).astype(np.int32)}
 
 
-def _extent(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many words two suffixes share to the right of the anchor and to its left."""
-    differ = np.ones((len(a), 2, REACH + 1), bool)
-    differ[:, :, :REACH] = (a[:, :-2] != b[:, :-2]).reshape(len(a), 2, REACH)
-    reach = np.minimum(differ.argmax(axis=2), np.minimum(a[:, -2:], b[:, -2:]))
-    return reach[:, 0].astype(np.int32), reach[:, 1].astype(np.int32)
-
-
-def resolve(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Matches among suffixes, and which suffixes are left as the first of their kind.
-
-    Neighbours in sorted order that share a passage form a run. All suffixes of a run are
-    compared with its first document's; those that share less than a passage with it form
-    runs among themselves, until none is left. Matches have doc_id, first and last word (not
-    included) and source, the document that keeps the passage. That document's own match has
-    itself as source. Copies within one document are no matches.
+def _windows(anchor: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows around each anchor, by their words to its right, and whether the text has them."""
+    sides = np.zeros((2, REACH + 1, len(anchor)), np.uint64)
+    for side in (0, 1):
+        for i in range(REACH):
+            sides[side, i + 1] = mixed(sides[side, i] + around[:, side * REACH + i] + np.uint64(1))
+    ahead = np.arange(REACH + 1)[:, None]
+    whole = (ahead <= around[:, -2]) & (REACH - ahead <= around[:, -1])
+    return mixed(sides[0] * np.uint64(0x9E3779B97F4A7C15) + sides[1, ::-1] + anchor.view(np.uint64)), whole
+
+
+def _first_with(window: np.ndarray, doc: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest document with the same window, and whether several documents have it or one is known to share it."""
+    source, common = doc.copy(), shared.copy()
+    if len(window):
+        order = np.argsort(window)
+        by_window, docs = window[order], doc[order]
+        starts = np.flatnonzero(np.concatenate([[True], by_window[1:] != by_window[:-1]]))
+        sizes = np.diff(np.append(starts, len(window)))
+        lowest = np.minimum.reduceat(docs, starts)
+        several = (np.maximum.reduceat(docs, starts) != lowest) | np.logical_or.reduceat(shared[order], starts)
+        source[order], common[order] = np.repeat(lowest, sizes), np.repeat(several, sizes)
+    return source, common
+
+
+def _spans(rows: dict[str, np.ndarray], source: np.ndarray, state: np.ndarray) -> dict[str, np.ndarray]:
+    """Neighbouring windows of a suffix with the same non-zero ``state``, joined to matches."""
+    flat = np.pad(state, ((0, 1), (0, 0))).T.ravel()
+    sources = np.pad(source, ((0, 1), (0, 0))).T.ravel()
+    edge = np.flatnonzero(flat[1:] != flat[:-1]) + 1 if len(flat) else np.empty(0, np.int64)
+    starts = np.union1d(edge, [0])[: len(flat)].astype(np.int64)
+    stops = np.append(starts[1:], len(flat))[: len(starts)]
+    lowest = np.minimum.reduceat(sources, starts) if len(flat) else sources
+    used = flat[starts] != 0
+    own, ahead = np.divmod(starts[used], REACH + 2)
+    at = rows["at"][own] - REACH + ahead
+    length = PASSAGE + stops[used] - starts[used] - 1
+    return {"doc_id": rows["doc_id"][own], "first": at.astype(np.int32), "last": (at + length).astype(np.int32), "source": lowest[used]}
+
+
+def resolve(rows: dict[str, np.ndarray], often: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """Matches among suffixes, and the suffixes and single windows that other batches must see.
+
+    Matches have doc_id, first and last word (not included) and source, the first document
+    that has the passage. With ``often``, the anchors whose windows are sent one by one, only
+    copies are matches: whether a document is the first is settled across batches. Without
+    it the first document's own places are matches too, with itself as source. ``shared`` has
+    a bit for each window that is known to stand in a later document. Passages that only one
+    document has are no matches, however often it has them.
     """
-    anchor, around, doc, at = (rows[k] for k in ("anchor", "around", "doc_id", "at"))
-    keys = np.zeros(len(anchor), [("anchor", ">u8"), ("around", "V", around.shape[1]), ("doc", ">u8"), ("at", ">u4")])
-    keys["anchor"], keys["doc"], keys["at"] = anchor.view(np.uint64), doc.view(np.uint64) ^ np.uint64(1 << 63), at
-    keys["around"] = np.ascontiguousarray(around).view(f"V{around.shape[1]}").ravel()
-    open_ = np.argsort(keys.view(f"S{keys.dtype.itemsize}"), kind="stable")
-    rank = np.empty(len(doc), np.int64)
-    rank[np.lexsort((at, doc))] = np.arange(len(doc))
+    anchor, doc = rows["anchor"], rows["doc_id"]
+    shared = rows.get("shared", np.zeros(len(doc), np.int64))
+    order = np.argsort(anchor)
+    same = anchor[order[1:]] == anchor[order[:-1]]
+    met = np.zeros(len(doc), bool)
+    met[order[1:][same]] = met[order[:-1][same]] = True
+    single = np.isin(anchor, often) if often is not None else np.zeros(len(doc), bool)
+    at = np.flatnonzero(met | single | (shared != 0))
+    part = {k: v[at] for k, v in rows.items()}
+    windows, whole = _windows(part["anchor"], part["around"])
+    source, state = np.zeros(windows.shape, np.int64), np.zeros(windows.shape, np.int8)
+    for i in range(REACH + 1):
+        has = np.flatnonzero(whole[i])
+        own = part["doc_id"][has]
+        source[i, has], common = _first_with(windows[i, has], own, (shared[at][has] >> i & 1).astype(bool))
+        state[i, has] = np.where(common, np.where(source[i, has] == own, 1, 2), 0)
+    if often is None:
+        return _spans(part, source, state), {}, {}
+    left = whole & (state != 2)
     kept = np.ones(len(doc), bool)
-    found = []
-    while len(open_) > 1:
-        right, left = _extent(around[open_[1:]], around[open_[:-1]])
-        joined = (anchor[open_[1:]] == anchor[open_[:-1]]) & (right + left + ANCHOR >= PASSAGE)
-        inside = np.concatenate([[False], joined]) | np.concatenate([joined, [False]])
-        fresh = ~np.concatenate([[False], joined])[inside]
-        open_ = open_[inside]
-        if not len(open_):
-            break
-        starts = np.flatnonzero(fresh)
-        run = np.cumsum(fresh) - 1
-        by_rank = np.empty(len(doc), np.int64)
-        by_rank[rank[open_]] = open_
-        head = by_rank[np.minimum.reduceat(rank[open_], starts)]
-        right, left = _extent(around[open_], around[head[run]])
-        same = right + left + ANCHOR >= PASSAGE
-        is_head = open_ == head[run]
-        other = same & (doc[open_] != doc[head[run]])
-        kept[open_[same & ~is_head]] = False
-        found.append((open_[other], right[other], left[other], head[run][other]))
-        most = [np.maximum.reduceat(np.where(other, x, -1), starts) for x in (right, left)]
-        shared = most[0] >= 0
-        found.append((head[shared], most[0][shared], most[1][shared], head[shared]))
-        open_ = open_[~same & ~is_head]
-    if not found:
-        found = [(np.empty(0, np.int64),) * 4]
-    own, right, left, head = (np.concatenate(x) for x in zip(*found))
-    first = (at[own] - left).astype(np.int32)
-    return {"doc_id": doc[own], "first": first, "last": (at[own] + ANCHOR + right).astype(np.int32), "source": doc[head]}, kept
+    kept[at] = left.any(axis=0) & ~single[at]
+    bits = np.zeros(len(doc), np.int64)
+    bits[at] = ((state == 1) * (np.int64(1) << np.arange(REACH + 1))[:, None]).sum(axis=0)
+    ahead, one = np.nonzero(left & single[at])
+    alone = {
+        "anchor": windows[ahead, one].view(np.int64),
+        "around": np.empty((len(one), 0), np.uint8),
+        "doc_id": part["doc_id"][one],
+        "at": (part["at"][one] - REACH + ahead).astype(np.int32),
+        "shared": (state[ahead, one] == 1).astype(np.int64),
+    }
+    return _spans(part, source, np.where(state == 2, state, 0)), {k: v[kept] for k, v in (rows | {"shared": bits}).items()}, alone
+
+
+def _resolve_windows(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Matches among windows that were sent one by one."""
+    source, common = _first_with(rows["anchor"], rows["doc_id"], rows["shared"] != 0)
+    first = rows["at"][common]
+    return {"doc_id": rows["doc_id"][common], "first": first, "last": first + PASSAGE, "source": source[common]}
 
 
 def _to_arrow(matches: dict[str, np.ndarray], rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Matches and suffixes in one batch; ``part`` deals matches out at random and suffixes by anchor."""
+    """Matches and suffixes in one batch; ``part`` deals matches out at random and suffixes by anchor.
+
+    ``source`` holds what is known as shared of a suffix.
+    """
     n, m = len(matches["doc_id"]), len(rows["anchor"])
     width = rows["around"].shape[1]
     offsets = np.concatenate([np.zeros(n, np.int32), np.arange(m + 1, dtype=np.int32) * width])
@@ -169,48 +210,64 @@ def _to_arrow(matches: dict[str, np.ndarray], rows: dict[str, np.ndarray]) -> pa
         np.concatenate([np.full(n, -1, np.int32), rows["at"]]),
         np.concatenate([matches["first"], blank]),
         np.concatenate([matches["last"], blank]),
-        np.concatenate([matches["source"], blank]).astype(np.int64),
+        np.concatenate([matches["source"], rows["shared"]]).astype(np.int64),
     ]
     names = [f.split()[0] for f in FIELDS.split(", ")]
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
 
-def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
             part = batch.slice(i, DOCUMENTS_AT_ONCE)
-            rows = suffixes(part["text"].to_pylist(), part["doc_id"].to_numpy())
-            matches, kept = resolve(rows)
-            yield _to_arrow(matches, {k: v[kept] for k, v in rows.items()})
+            yield suffixes(part["text"].to_pylist(), part["doc_id"].to_numpy())
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors that a batch has more than once, and how often."""
+    for rows in _parts(batches):
+        anchors, n = np.unique(rows["anchor"], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(anchors[n > 1]), pa.array(n[n > 1].astype(np.int64))], ["anchor", "n"])
+
+
+def _within_batches(often: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            matches, kept, alone = resolve(rows, often)
+            yield _to_arrow(matches, kept)
+            yield _to_arrow({k: v[:0] for k, v in matches.items()}, alone)
+
+    return run
 
 
 def _across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Resolves suffixes sorted by anchor, and passes matches on; an anchor's suffixes may span batches."""
-    width = 2 * REACH + 2
-    waiting: dict[str, np.ndarray] | None = None
+    """Resolves suffixes and single windows sorted by anchor, and passes matches on; those of an anchor may span batches."""
+    names = ("doc_id", "first", "last", "source")
+    settle = {2 * REACH + 2: lambda rows: resolve(rows)[0], 0: _resolve_windows}
+    waiting: dict[int, dict[str, np.ndarray]] = {}
 
     def out(matches: dict[str, np.ndarray]) -> pa.RecordBatch:
-        names = ("doc_id", "first", "last", "source")
         return pa.RecordBatch.from_arrays([pa.array(matches[n].astype(np.int64)) for n in names], names)
 
     for batch in batches:
-        at = batch["at"].to_numpy()
-        done = at < 0
-        yield out({n: batch[n].to_numpy()[done] for n in ("doc_id", "first", "last", "source")})
-        own = batch.filter(pa.array(~done))
-        if not own.num_rows:
-            continue
-        column = own["around"]
-        start = np.frombuffer(column.buffers()[1], np.int32, 1, column.offset * 4)[0]
-        around = np.frombuffer(column.buffers()[2], np.uint8, own.num_rows * width, start).reshape(-1, width)
-        rows = {"around": around} | {n: own[n].to_numpy() for n in ("anchor", "doc_id", "at")}
-        if waiting is not None:
-            rows = {n: np.concatenate([waiting[n], rows[n]]) for n in rows}
-        cut = int(np.searchsorted(rows["anchor"], rows["anchor"][-1]))
-        waiting = {n: v[cut:] for n, v in rows.items()}
-        yield out(resolve({n: v[:cut] for n, v in rows.items()})[0])
-    if waiting is not None:
-        yield out(resolve(waiting)[0])
+        done = batch["at"].to_numpy() < 0
+        yield out({n: batch[n].to_numpy()[done] for n in names})
+        widths = pc.binary_length(batch["around"]).to_numpy()
+        for width in settle:
+            own = batch.filter(pa.array(~done & (widths == width)))
+            if not own.num_rows:
+                continue
+            column = own["around"]
+            start = np.frombuffer(column.buffers()[1], np.int32, 1, column.offset * 4)[0]
+            around = np.frombuffer(column.buffers()[2], np.uint8, own.num_rows * width, start) if width else np.empty(0, np.uint8)
+            rows = {"around": around.reshape(own.num_rows, width), "shared": own["source"].to_numpy()} | {n: own[n].to_numpy() for n in ("anchor", "doc_id", "at")}
+            if width in waiting:
+                rows = {n: np.concatenate([waiting[width][n], rows[n]]) for n in rows}
+            cut = int(np.searchsorted(rows["anchor"], rows["anchor"][-1]))
+            waiting[width] = {n: v[cut:] for n, v in rows.items()}
+            yield out(settle[width]({n: v[:cut] for n, v in rows.items()}))
+    for width, rows in waiting.items():
+        yield out(settle[width](rows))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -224,7 +281,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and rows without a doc_id take no part.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    kept = texts.mapInArrow(_within_batches, FIELDS)
+    counts = texts.mapInArrow(_count_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    often = counts.where(F.col("n") >= OFTEN).select("anchor").toPandas()["anchor"].to_numpy(np.int64)
+    kept = texts.mapInArrow(_within_batches(often), FIELDS)
     matches = kept.repartition("part").sortWithinPartitions("anchor").mapInArrow(_across_batches, "doc_id long, first long, last long, source long")
     matches = matches.withColumn("copied", F.col("source") != F.col("doc_id"))
     order = Window.partitionBy("doc_id", "copied").orderBy("first", "last")
