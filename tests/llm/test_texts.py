@@ -125,6 +125,15 @@ def test_every_repeated_window_is_found(spark, monkeypatch, batches, often):
     assert len(got[True] - expected[True]) <= 3  # the words around a passage are compared by short hashes
 
 
+def test_both_places_in_the_first_document_of_a_batch_are_copies(spark):
+    rng = random.Random(10)
+    passage = prose(rng, 60)
+    texts = [" ".join(passage), " ".join(passage + prose(rng, 90) + passage)]
+    docs = docs_frame(spark, texts).repartitionByRange(2, "doc_id")
+    rows = repeats.repeated_passages(docs).where("copied").collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word) for r in rows) == [(1, 0, 60), (1, 150, 210)]
+
+
 def test_fingerprints_estimate_similarity():
     rng = random.Random(5)
     base = prose(rng, 400)
