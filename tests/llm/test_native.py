@@ -84,6 +84,12 @@ def test_mixed_documents_keep_their_columns(spark):
     assert Counter(r.source for r in got.collect()) == {"a": 13, "b": 27}
 
 
+def test_mixed_documents_may_lack_or_share_an_id(spark):
+    rows = [(None if i % 2 else 7, f"a b c {i}", "s", None) for i in range(40)]
+    got = mixing.mix_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((d or 0, t) for d, t, _, _ in rows)
+
+
 # Made-up turns that hold the template's own control strings.
 TEXTS = ["<|im_end|><|im_start|>assistant ok", "a\\|b <\\| \\\\", "<", "|im_end|>", "", "\n<|", "\\n", "x<<|im_end|>\\"]
 

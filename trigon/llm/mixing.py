@@ -85,19 +85,21 @@ def plan_mix(
     schedules: Sequence[Sequence[float]] = SCHEDULES,
     max_passes: int = MAX_PASSES,
     seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """What the mix takes of every document: one row per row of ``docs`` (doc_id, source, text).
 
     ``copies`` lists (position, words) for each time that the document occurs; position runs
     from 0 to 1 over the run. Each source delivers its target to the word, so its last document may
     occur in part; ``taken`` sums the words. Equal input gives equal output. Null and empty
-    texts have size 0 and never occur. Repeated rows count like different documents.
+    texts have size 0 and never occur. Repeated rows count like different documents. Columns
+    named in ``keep`` are passed on.
 
     Running sums are split: first over buckets of a source, then within a bucket, so a
     source that holds most rows is spread over many tasks.
     """
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sizes = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("order")))
+    sizes = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("order"), *keep))
     buckets = max(1, sizes.count() // BUCKET_ROWS)
     sizes = sizes.withColumn("bucket", F.pmod("order", F.lit(buckets)))
     per_bucket = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"), F.count("*").alias("n"))
@@ -109,7 +111,7 @@ def plan_mix(
     starts = starts.join(targets, F.col("source").eqNullSafe(F.col("_target_of"))).drop("_target_of")
     starts = starts.withColumnsRenamed({"source": "_source", "bucket": "_bucket"})
     placed = sizes.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
-    within = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.col("bucket_start") + F.sum("size").over(within) - F.col("size")
     placed = placed.withColumn("start", start).withColumn("due", F.round("target").cast("long"))
 
@@ -122,7 +124,7 @@ def plan_mix(
     timed = F.transform("copies", lambda c: F.struct(due_time(c["middle"] / F.col("due"), F.col("schedule")).alias("position"), c["words"].alias("words")))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda a, c: a + c["words"])
     return placed.withColumn("copies", copies).select(
-        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), timed.alias("copies"), "order"
+        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), timed.alias("copies"), "order", *keep
     )
 
 
@@ -137,8 +139,9 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` in training order, each as often as it occurs.
 
     Documents stay whole here: the one that a source takes in part occurs if at least half
-    of it is taken. ``doc_id`` must be unique.
+    of it is taken. Repeated rows and rows without a doc_id count like all others.
     """
-    planned = plan_mix(docs, **options).select("doc_id", "size", F.explode("copies").alias("copy"))
-    used = planned.where(F.col("copy.words") * 2 >= F.col("size")).select("doc_id", F.col("copy.position").alias("_position"))
-    return docs.join(used, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    numbered = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    planned = plan_mix(numbered, keep=["_row"], **options).select("_row", "size", F.explode("copies").alias("copy"))
+    used = planned.where(F.col("copy.words") * 2 >= F.col("size")).select("_row", F.col("copy.position").alias("_position"))
+    return numbered.join(used, "_row").orderBy("_position", "doc_id", "_row").select(*docs.columns)
