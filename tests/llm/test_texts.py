@@ -201,6 +201,12 @@ def test_search_equals_brute_force(spark):
         assert sorted(got[q]) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
 
 
+def test_repeated_rows_are_searched_once(spark):
+    df = spark.range(60).select("id", F.array("id", F.lit(1).cast("long")).alias("vector"))
+    found = nearest.top_k(df.union(df), df.where("id = 5").union(df.where("id = 5")), k=10, shard_rows=50).collect()
+    assert sorted((r.rank, r.id) for r in found) == [(n + 1, 59 - n) for n in range(10)]
+
+
 def labelled(rng: random.Random, spoil) -> tuple[list[str], np.ndarray]:
     labels = np.array([i % 2 for i in range(240)])
     texts = ["\n".join(" ".join(spoil(prose(rng, 12)) if bad else prose(rng, 12)) for _ in range(6)) for bad in labels]

@@ -111,9 +111,9 @@ class BallTree:
 
 
 def _packed(df: DataFrame, group: str) -> DataFrame:
-    """Each group of (id, vector) rows as one row of two binary columns."""
+    """Each group of (id, vector) rows as one row of two binary columns; an id counts once."""
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
+        rows = rows.drop_duplicates("id").sort_values("id")
         return pd.DataFrame({group: rows[group].iloc[:1], f"{group}_ids": [rows["id"].to_numpy(np.int64).tobytes()], f"{group}_vectors": [_matrix(list(rows["vector"])).tobytes()]})
 
     return df.groupBy(group).applyInPandas(pack, f"{group} long, {group}_ids binary, {group}_vectors binary")
@@ -151,6 +151,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int =
     1), id and score; ties go to the lower id and a row never finds its own id. Null vectors
     take no part, shorter vectors count as if they ended in zeros, and with fewer than ``k``
     candidates all are returned. Scores must fit a long. No vectors or no queries: no rows.
+    Repeated rows count once, in both tables; rows with the same id must have the same vector.
     """
     vectors, queries = (df.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector") for df in (vectors, queries))
     shards = max(1, math.ceil(vectors.count() / shard_rows))
