@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from trigon.llm import chat, mixing, sharding
+from trigon.llm import chat, mixing, queries, sharding
 
 DOCS = "doc_id long, text string, source string, slot string"
 
@@ -34,6 +34,13 @@ def test_assign_shards(spark):
     assert sharding.assign_shards(df.limit(0), "doc_id", ["a"], 101).count() == 0
 
 
+def test_documents_without_an_id_are_spread(spark, tmp_path):
+    spark.createDataFrame([(None, str(i), None, None) for i in range(200)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.shard_documents(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "slot", "shard"]
+    assert len({r.shard for r in got.collect()}) > 100
+
+
 def reference_targets(sizes: dict, passes: int = 3) -> dict:
     """Shares by weight, cut at the limit and dealt out again until none is above it."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -19,8 +19,8 @@ def _labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document, out of 256, by its id."""
-    return sharding.assign_shards(_documents(spark, tables).select("doc_id"), "doc_id", SHARDS)
+    """The shard of every document, out of 256, by its id; those without one are spread by their other columns."""
+    return sharding.assign_shards(_documents(spark, tables), "doc_id", SHARDS).select("doc_id", "slot", "shard")
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
