@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.llm import mixing, nearest, packing, quality, repeats, sharding, similar, toxicity
+from trigon.llm import clustering, collocations, mixing, nearest, packing, quality, repeats, rules, sharding, similar, toxicity
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
@@ -60,3 +60,20 @@ def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return similar.similar_groups(_documents(spark, tables))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 best phrases of two or three words of each language."""
+    return collocations.collocations(_documents(spark, tables))
+
+
+def cluster_vectors(spark: SparkSession, tables: str, width: int = 64) -> DataFrame:
+    """The cluster of every vector of ``width`` finite components, out of 40."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").where(F.size("embedding") == width)
+    whole = vectors.select(F.col("vec_id").alias("id"), nearest.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return clustering.cluster(whole).withColumnRenamed("id", "vec_id")
+
+
+def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of every document, and whether it passes fixed and learned quality rules."""
+    return rules.judge(_documents(spark, tables), _labels(spark, tables))[0]
