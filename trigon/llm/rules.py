@@ -15,7 +15,6 @@ thresholds, and each step is one aggregation over these counts.
 from __future__ import annotations
 
 import math
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,46 +52,55 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    """How many of some ASCII characters a text has."""
+    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{characters}]+", ""))
+
+
+def _repeated_words(counted: DataFrame) -> DataFrame:
+    """``counted`` with ``n_repeat_words``, the words in runs of WINDOW words that a text has at least twice.
+
+    Each run is one number: a hash in the upper bits, and in as many lower ones as the text's length
+    needs, its place (``places`` masks these). Sorted, equal runs are neighbours.
+    """
+    run = F.slice("words", 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0)))
+    hashed = lambda w, i: F.xxhash64(w, *[F.get("words", i + j) for j in range(1, WINDOW)])
+    upper = lambda x: x.bitwiseAND(F.bitwise_not("places"))
+    runs = F.sort_array(F.transform(run, lambda w, i: upper(hashed(w, i)).bitwiseOR(i.cast("long"))))
+    placed = counted.withColumn("runs", runs).drop("words")
+    same = lambda x, other: F.coalesce(upper(x) == upper(F.get("runs", other)), F.lit(False))
+    twice = F.filter("runs", lambda x, i: same(x, i - 1) | same(x, i + 1))
+    found = placed.withColumn("starts", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.col("places"))))).drop("runs", "places")
+    # a run adds the words up to the start of the next one
+    added = F.zip_with("starts", F.slice("starts", 2, F.greatest(F.size("starts"), F.lit(1))), lambda a, b: F.least(b - a, F.lit(WINDOW).cast("long")))
+    return found.withColumn("n_repeat_words", F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x)).drop("starts")
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """doc_id, the counts of ``COUNTS`` and the shares of ``SHARES`` for every document.
 
-    Words are separated by white space; null texts count as empty. A word is repeated if it
-    lies in a run of three words that the text has at least twice. Runs are compared by 64-bit hashes.
+    Words are separated by white space; null texts count as empty.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     parts = docs.select(
         "doc_id",
         text.alias("text"),
-        F.array_remove(F.split(text, "[ \t-\r]+"), "").alias("words"),
+        F.array_remove(F.split(text, f"[{SPACES}]+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
     )
-    n = F.size("words")
-    following = [F.slice("words", i + 1, n) for i in range(WINDOW)]
-    window = f"array<struct<{','.join(f'w{i}:string' for i in range(WINDOW))}>>"
-    whole = F.slice(F.arrays_zip(*following).cast(window), 1, F.greatest(n - (WINDOW - 1), F.lit(0)))
-    windows = F.transform(whole, lambda w, i: F.struct(F.xxhash64(*[w[f"w{j}"] for j in range(WINDOW)]).alias("hash"), i.alias("at")))
     counted = parts.select(
         "doc_id",
-        n.alias("n_words"),
-        F.length(F.translate("text", SPACES, "")).alias("word_chars"),
+        "words",
+        F.expr("coalesce(shiftleft(1L, length(bin(size(words)))), 1L) - 1L").alias("places"),
+        F.size("words").alias("n_words"),
+        (F.length("text") - _count_of(F.col("text"), SPACES)).alias("word_chars"),
         _count_of(F.col("text"), SYMBOLS).alias("n_symbols"),
-        _count_of(F.col("text"), string.ascii_uppercase).alias("n_capitals"),
+        _count_of(F.col("text"), "A-Z").alias("n_capitals"),
         _count_of(F.col("text"), MARKS).alias("n_marks"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.sort_array(windows).alias("windows"),
     )
-    same = lambda w, other: F.coalesce(w["hash"] == F.get("windows", other)["hash"], F.lit(False))
-    twice = F.filter("windows", lambda w, i: same(w, i - 1) | same(w, i + 1))
-    placed = counted.withColumn("places", F.sort_array(F.transform(twice, lambda w: w["at"]))).drop("windows")
-    # a window adds the words up to the start of the next one
-    added = F.zip_with("places", F.slice("places", 2, F.greatest(F.size("places"), F.lit(1))), lambda a, b: F.least(b - a, F.lit(WINDOW)))
-    covered = F.aggregate(added, F.lit(0), lambda total, x: total + x)
-    filled = placed.withColumn("n_repeat_words", covered).drop("places")
+    filled = _repeated_words(counted)
     shares = [F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b)), F.lit(0.0)).alias(name) for name, (a, b) in SHARES.items()]
     return filled.select("doc_id", *[F.col(c).cast("long").alias(c) for c in COUNTS], *shares)
 
