@@ -105,10 +105,9 @@ def repeated_words(texts: list[str]) -> dict[bool, set[tuple[int, int]]]:
     return found
 
 
-@pytest.mark.parametrize("often", [2, 256])
+@pytest.mark.parametrize("held", [1, repeats.HELD])
 @pytest.mark.parametrize("batches", [1, 6])
-def test_every_repeated_window_is_found(spark, monkeypatch, batches, often):
-    monkeypatch.setattr(repeats, "OFTEN", often)
+def test_every_repeated_window_is_found(spark, batches, held):
     rng = random.Random(9)
     snippet, twice = prose(rng, 40), prose(rng, 60)
     texts = [" ".join(prose(rng, 40) + snippet + prose(rng, 40)) for _ in range(60)]
@@ -119,10 +118,19 @@ def test_every_repeated_window_is_found(spark, monkeypatch, batches, often):
     texts.insert(5, " ".join(prose(rng, 9) + twice + prose(rng, 9)))
     texts.append(" ".join(twice + prose(rng, 30) + twice + prose(rng, 5)))
     expected = repeated_words(texts)
-    rows = repeats.repeated_passages(docs_frame(spark, texts).repartitionByRange(batches, "doc_id")).collect()
+    rows = repeats.repeated_passages(docs_frame(spark, texts).repartitionByRange(batches, "doc_id"), held).collect()
     got = {copied: {(r.doc_id, k) for r in rows if r.copied == copied for k in range(r.first_word, r.last_word)} for copied in (True, False)}
-    assert expected[True] <= got[True] and expected[True] | expected[False] <= got[True] | got[False]
-    assert len(got[True] - expected[True]) <= 3  # the words around a passage are compared by short hashes
+    assert got[True] == expected[True]
+    assert got[True] | got[False] == expected[True] | expected[False]
+
+
+def test_passages_one_word_too_short_are_left_alone(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(700):
+        passage = prose(rng, 49)
+        texts += [" ".join(prose(rng, 20) + passage + prose(rng, 20)) for _ in range(2)]
+    assert repeats.repeated_passages(docs_frame(spark, texts)).isEmpty()
 
 
 def test_both_places_in_the_first_document_of_a_batch_are_copies(spark):

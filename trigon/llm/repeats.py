@@ -1,20 +1,19 @@
 """Passages that documents share word for word, found with a sparse suffix array.
 
-Of all suffixes of all texts, only those are kept that start at a minimiser: the position
-whose run of ANCHOR words has the lowest hash among its neighbours. Which positions these
-are depends on the words alone, and they are so dense that every passage of PASSAGE words
-holds the same one in every text.
-
-A suffix carries short hashes of the words on either side, as far as a passage can reach.
-From these follow hashes of all windows of PASSAGE words around its anchor. Windows with
-equal hashes are the same passage; longer passages show up as overlapping windows. The
-first document (by id) that has a window keeps it, and in all others it is a copy, so the
-work follows the number of suffixes, not of pairs.
-
-Suffixes are resolved twice: within each batch of documents, where suffixes that only have
-copied windows drop out, and then across all batches. An anchor that very many suffixes
-share would bring them all to one task. Its windows are sent one by one instead, so only
-equal windows meet, and each batch sends only those of the first document that has them.
+Of all suffixes of all texts, only those are kept that start at a minimiser: the run of ANCHOR
+words with the lowest hash in a window of PASSAGE words. Which one that is depends on the
+window's words alone, so equal windows have equal anchors wherever they stand. A kept suffix
+stands for all neighbouring windows that have it as their anchor and carries their hashes.
+
+Suffixes are sorted by anchor, and those with equal anchors are compared: matches extend to
+the left and right of the anchor as far as the windows are equal. The first document (by id) that has a
+window keeps it, and in all others it is a copy, so the work follows the number of
+suffixes, not of pairs.
+
+This is done twice: within each batch of documents, where copied windows drop out, and then
+across all batches. Suffixes that share an anchor have at least ANCHOR words in common. If a
+snippet of that length stands in so many different surroundings that one task could not hold
+them, their windows are passed on one by one and meet by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -23,25 +22,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigon.llm.columns import replaced
-from trigon.llm.words import mixed, run_hashes, word_hashes
+from trigon.llm.words import run_hashes, word_hashes
+from trigon.storage import cut_lineage
 
 PASSAGE = 50
-ANCHOR = 16
-#: Positions among which one is a minimiser: as many as a passage has runs of ANCHOR words.
-NEIGHBOURS = PASSAGE - ANCHOR + 1
-#: Words on either side of the anchor that a passage can reach.
-REACH = PASSAGE - ANCHOR
-#: Documents whose suffixes are resolved together before the shuffle.
-DOCUMENTS_AT_ONCE = 5000
-#: Suffixes with the same anchor, from which on their windows are sent one by one.
-OFTEN = 256
+ANCHOR = 33
+#: Characters of text that are searched together before the shuffle.
+TEXT_AT_ONCE = 8_000_000
+#: Windows with one anchor that a task holds at once.
+HELD = 2_000_000
 
-FIELDS = "part long, anchor long, around binary, doc_id long, at int, first int, last int, source long"
+SUFFIXES = "anchor long, doc_id long, first long, last long, source long, windows binary"
+MATCHES = "doc_id long, first long, last long, source long, window long, shared boolean"
+
+Windows = dict[str, np.ndarray]
 
 
 def _slide(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -54,70 +52,33 @@ def _slide(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def minimisers(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of minimisers in texts that follow each other, and the hashes of their runs.
-
-    ``ends`` holds, for every word, where its text ends. In a stretch of one repeated word all
-    runs are equal; one in NEIGHBOURS of them is enough.
-    """
-    none = np.empty(0, np.int64), np.empty(0, np.uint64)
-    runs = run_hashes(words, ANCHOR)
-    if len(runs) < NEIGHBOURS:
-        return none
-    at = np.arange(len(runs))
-    whole = at + ANCHOR <= ends[: len(runs)]
-    lowest = _slide(np.minimum, np.where(whole, runs, np.uint64(2**64 - 1)), NEIGHBOURS)
-    lowest[at[: len(lowest)] + PASSAGE > ends[: len(lowest)]] = 0  # reaches into the next text
-    edge = np.zeros(NEIGHBOURS - 1, np.uint64)
-    chosen = whole & (_slide(np.maximum, np.concatenate([edge, lowest, edge]), NEIGHBOURS) == runs)
-    fresh = np.concatenate([[True], runs[1:] != runs[:-1]])
-    since = at - np.maximum.accumulate(np.where(fresh, at, 0))
-    found = np.flatnonzero(chosen & (since % NEIGHBOURS == 0))
-    return found, runs[found]
-
-
-def suffixes(texts: list[str | None], ids: np.ndarray) -> dict[str, np.ndarray]:
-    """The kept suffixes: anchor hash, surrounding words, document and position.
-
-    ``around`` has the hashes of the REACH words to the right, those to the left from the
-    nearest on, and how many there are on each side.
-    """
+def windows(texts: list[str | None], ids: np.ndarray) -> Windows:
+    """All windows of PASSAGE words: hash, anchor, document and first word. The last bit of a hash is free."""
     hashed = [word_hashes((t or "").encode().split()) for t in texts]
-    counts = np.array([len(h) for h in hashed])
-    words = np.concatenate(hashed)
+    counts = np.array([len(h) for h in hashed], np.int64)
+    words = np.concatenate(hashed) if hashed else np.empty(0, np.uint64)
     stops = np.cumsum(counts)
-    ends, begins = np.repeat(stops, counts), np.repeat(stops - counts, counts)
-    at, anchors = minimisers(words, ends)
-    right = np.minimum(ends[at] - at - ANCHOR, REACH) if len(at) else at
-    left = np.minimum(at - begins[at], REACH) if len(at) else at
-    short = np.pad((mixed(words) & np.uint64(255)).astype(np.uint8), REACH + ANCHOR)
-    steps = np.arange(REACH)
-    here = at[:, None] + REACH + ANCHOR
-    ahead = np.where(steps < right[:, None], short[here + ANCHOR + steps], 0)
-    behind = np.where(steps < left[:, None], short[here - 1 - steps], 0)
-    around = np.hstack([ahead, behind, right[:, None], left[:, None]]).astype(np.uint8)
-    doc = np.repeat(np.arange(len(texts)), counts)[at] if len(at) else at
-    return {"anchor": anchors.view(np.int64), "around": around, "doc_id": ids[doc], "at": (at - begins[at] if len(at) else at).astype(np.int32)}
-
-
-def _windows(anchor: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the windows around each anchor, by their words to its right, and whether the text has them."""
-    sides = np.zeros((2, REACH + 1, len(anchor)), np.uint64)
-    for side in (0, 1):
-        for i in range(REACH):
-            sides[side, i + 1] = mixed(sides[side, i] + around[:, side * REACH + i] + np.uint64(1))
-    ahead = np.arange(REACH + 1)[:, None]
-    whole = (ahead <= around[:, -2]) & (REACH - ahead <= around[:, -1])
-    return mixed(sides[0] * np.uint64(0x9E3779B97F4A7C15) + sides[1, ::-1] + anchor.view(np.uint64)), whole
-
-
-def _first_with(window: np.ndarray, doc: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest document with the same window, and whether several documents have it or one is known to share it."""
+    found = run_hashes(words, PASSAGE)
+    anchors = _slide(np.minimum, run_hashes(words, ANCHOR), PASSAGE - ANCHOR + 1) if len(found) else found
+    whole = np.flatnonzero(np.arange(len(found)) + PASSAGE <= np.repeat(stops, counts)[: len(found)])
+    doc = np.repeat(np.arange(len(texts)), counts)[whole]
+    return {
+        "window": found[whole] & ~np.uint64(1),
+        "anchor": anchors[whole].view(np.int64),
+        "doc_id": ids[doc].astype(np.int64),
+        "at": whole - (stops - counts)[doc],
+        "shared": np.zeros(len(whole), bool),
+    }
+
+
+def compare(found: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the lowest document that has it, and whether others have it or one is known to."""
+    window, doc, shared = found["window"], found["doc_id"], found["shared"]
     source, common = doc.copy(), shared.copy()
     if len(window):
         order = np.argsort(window)
-        by_window, docs = window[order], doc[order]
-        starts = np.flatnonzero(np.concatenate([[True], by_window[1:] != by_window[:-1]]))
+        docs = doc[order]
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(window[order]) != 0]))
         sizes = np.diff(np.append(starts, len(window)))
         lowest = np.minimum.reduceat(docs, starts)
         several = (np.maximum.reduceat(docs, starts) != lowest) | np.logical_or.reduceat(shared[order], starts)
@@ -125,152 +86,124 @@ def _first_with(window: np.ndarray, doc: np.ndarray, shared: np.ndarray) -> tupl
     return source, common
 
 
-def _spans(rows: dict[str, np.ndarray], source: np.ndarray, state: np.ndarray) -> dict[str, np.ndarray]:
-    """Neighbouring windows of a suffix with the same non-zero ``state``, joined to matches."""
-    flat = np.pad(state, ((0, 1), (0, 0))).T.ravel()
-    sources = np.pad(source, ((0, 1), (0, 0))).T.ravel()
-    edge = np.flatnonzero(flat[1:] != flat[:-1]) + 1 if len(flat) else np.empty(0, np.int64)
-    starts = np.union1d(edge, [0])[: len(flat)].astype(np.int64)
-    stops = np.append(starts[1:], len(flat))[: len(starts)]
-    lowest = np.minimum.reduceat(sources, starts) if len(flat) else sources
-    used = flat[starts] != 0
-    own, ahead = np.divmod(starts[used], REACH + 2)
-    at = rows["at"][own] - REACH + ahead
-    length = PASSAGE + stops[used] - starts[used] - 1
-    return {"doc_id": rows["doc_id"][own], "first": at.astype(np.int32), "last": (at + length).astype(np.int32), "source": lowest[used]}
-
-
-def resolve(rows: dict[str, np.ndarray], often: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """Matches among suffixes, and the suffixes and single windows that other batches must see.
-
-    Matches have doc_id, first and last word (not included) and source, the first document
-    that has the passage. With ``often``, the anchors whose windows are sent one by one, only
-    copies are matches: whether a document is the first is settled across batches. Without
-    it the first document's own places are matches too, with itself as source. ``shared`` has
-    a bit for each window that is known to stand in a later document. Passages that only one
-    document has are no matches, however often it has them.
-    """
-    anchor, doc = rows["anchor"], rows["doc_id"]
-    shared = rows.get("shared", np.zeros(len(doc), np.int64))
-    order = np.argsort(anchor)
-    same = anchor[order[1:]] == anchor[order[:-1]]
-    met = np.zeros(len(doc), bool)
-    met[order[1:][same]] = met[order[:-1][same]] = True
-    single = np.isin(anchor, often) if often is not None else np.zeros(len(doc), bool)
-    at = np.flatnonzero(met | single | (shared != 0))
-    part = {k: v[at] for k, v in rows.items()}
-    windows, whole = _windows(part["anchor"], part["around"])
-    source, state = np.zeros(windows.shape, np.int64), np.zeros(windows.shape, np.int8)
-    for i in range(REACH + 1):
-        has = np.flatnonzero(whole[i])
-        own = part["doc_id"][has]
-        source[i, has], common = _first_with(windows[i, has], own, (shared[at][has] >> i & 1).astype(bool))
-        state[i, has] = np.where(common, np.where(source[i, has] == own, 1, 2), 0)
-    if often is None:
-        return _spans(part, source, state), {}, {}
-    left = whole & (state != 2)
-    kept = np.ones(len(doc), bool)
-    kept[at] = left.any(axis=0) & ~single[at]
-    bits = np.zeros(len(doc), np.int64)
-    bits[at] = ((state == 1) * (np.int64(1) << np.arange(REACH + 1))[:, None]).sum(axis=0)
-    ahead, one = np.nonzero(left & single[at])
-    alone = {
-        "anchor": windows[ahead, one].view(np.int64),
-        "around": np.empty((len(one), 0), np.uint8),
-        "doc_id": part["doc_id"][one],
-        "at": (part["at"][one] - REACH + ahead).astype(np.int32),
-        "shared": (state[ahead, one] == 1).astype(np.int64),
-    }
-    return _spans(part, source, np.where(state == 2, state, 0)), {k: v[kept] for k, v in (rows | {"shared": bits}).items()}, alone
+def _stretches(found: Windows, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of windows that follow each other in one document and agree in ``same``."""
+    if not len(found["at"]):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    new = (np.diff(found["doc_id"]) != 0) | (np.diff(found["at"]) != 1)
+    for column in same:
+        new |= column[1:] != column[:-1]
+    starts = np.concatenate([[0], np.flatnonzero(new) + 1])
+    return starts, np.append(starts[1:], len(found["at"]))
 
 
-def _resolve_windows(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Matches among windows that were sent one by one."""
-    source, common = _first_with(rows["anchor"], rows["doc_id"], rows["shared"] != 0)
-    first = rows["at"][common]
-    return {"doc_id": rows["doc_id"][common], "first": first, "last": first + PASSAGE, "source": source[common]}
+def _only(found: Windows, rows: np.ndarray) -> Windows:
+    return {name: values[rows] for name, values in found.items()}
 
 
-def _to_arrow(matches: dict[str, np.ndarray], rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Matches and suffixes in one batch; ``part`` deals matches out at random and suffixes by anchor.
+def _matches(found: Windows, source: np.ndarray, chosen: np.ndarray) -> dict[str, np.ndarray]:
+    """The chosen windows as passages (doc_id, first, last, source), joined where they follow each other."""
+    own, source = _only(found, chosen), source[chosen]
+    starts, ends = _stretches(own, source == own["doc_id"])
+    lowest = np.minimum.reduceat(source, starts) if len(starts) else source
+    return {"doc_id": own["doc_id"][starts], "first": own["at"][starts], "last": own["at"][ends - 1] + PASSAGE, "source": lowest}
 
-    ``source`` holds what is known as shared of a suffix.
-    """
-    n, m = len(matches["doc_id"]), len(rows["anchor"])
-    width = rows["around"].shape[1]
-    offsets = np.concatenate([np.zeros(n, np.int32), np.arange(m + 1, dtype=np.int32) * width])
-    around = pa.Array.from_buffers(pa.binary(), n + m, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows["around"]))])
-    blank = np.zeros(m, np.int32)
-    spread = mixed(matches["doc_id"].astype(np.int64).view(np.uint64) + matches["first"].astype(np.uint64)).view(np.int64)
-    columns = [
-        np.concatenate([spread, rows["anchor"]]),
-        np.concatenate([np.zeros(n, np.int64), rows["anchor"]]),
-        around,
-        np.concatenate([matches["doc_id"], rows["doc_id"]]).astype(np.int64),
-        np.concatenate([np.full(n, -1, np.int32), rows["at"]]),
-        np.concatenate([matches["first"], blank]),
-        np.concatenate([matches["last"], blank]),
-        np.concatenate([matches["source"], rows["shared"]]).astype(np.int64),
-    ]
-    names = [f.split()[0] for f in FIELDS.split(", ")]
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-            part = batch.slice(i, DOCUMENTS_AT_ONCE)
-            yield suffixes(part["text"].to_pylist(), part["doc_id"].to_numpy())
-
-
-def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that a batch has more than once, and how often."""
-    for rows in _parts(batches):
-        anchors, n = np.unique(rows["anchor"], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(anchors[n > 1]), pa.array(n[n > 1].astype(np.int64))], ["anchor", "n"])
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
+    """Windows of so many documents at once that their texts have about TEXT_AT_ONCE characters."""
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy()
+        texts, start, size = batch["text"].to_pylist(), 0, 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size >= TEXT_AT_ONCE or i + 1 == len(texts):
+                yield windows(texts[start : i + 1], ids[start : i + 1])
+                start, size = i + 1, 0
+
+
+def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies among the documents of a batch, and suffixes with the windows that other batches must see."""
+    names = [f.split()[0] for f in SUFFIXES.split(", ")]
+    for found in _texts(batches):
+        source, common = compare(found)
+        copied = common & (source != found["doc_id"])
+        copies = _matches(found, source, copied)
+        n = len(copies["doc_id"])
+        # copies go to any task, as their anchor is not needed any more
+        yield pa.RecordBatch.from_arrays([pa.array(copies["doc_id"] * 31 + copies["first"]), *(pa.array(copies[c]) for c in names[1:5]), pa.nulls(n, pa.binary())], names)
+        kept = _only(found, ~copied)
+        hashes = kept["window"] | common[~copied].astype(np.uint64)
+        starts, ends = _stretches(kept, kept["anchor"])
+        offsets = np.append(starts, len(hashes)).astype(np.int32) * 8
+        carried = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(hashes))])
+        blank = pa.nulls(len(starts), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(kept["anchor"][starts]), pa.array(kept["doc_id"][starts]), pa.array(kept["at"][starts]), blank, blank, carried], names)
+
+
+def _carried(batch: pa.RecordBatch) -> Windows:
+    """The windows of a batch of suffixes, one by one."""
+    column = batch["windows"]
+    hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    if len(column):
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+        hashes = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
+        counts = np.diff(offsets) // 8
+    ahead = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    each = {"anchor": "anchor", "doc_id": "doc_id", "at": "first"}
+    found = {name: np.repeat(batch[c].to_numpy(), counts) for name, c in each.items()}
+    return found | {"at": found["at"] + ahead, "window": hashes & ~np.uint64(1), "shared": (hashes & np.uint64(1)).astype(bool)}
+
+
+def _across_batches(held: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares suffixes sorted by anchor; ``held`` windows of one anchor at most are kept for the next batch."""
+    names = [f.split()[0] for f in MATCHES.split(", ")]
+
+    def out(rows: dict[str, np.ndarray], single: Windows | None = None) -> pa.RecordBatch:
+        n = len(rows["doc_id"])
+        known = [pa.array(single["window"].view(np.int64)), pa.array(single["shared"])] if single else [pa.nulls(n, pa.int64()), pa.nulls(n, pa.bool_())]
+        return pa.RecordBatch.from_arrays([*(pa.array(rows[c]) for c in names[:4]), *known], names)
+
+    def settled(found: Windows) -> pa.RecordBatch:
+        source, common = compare(found)
+        return out(_matches(found, source, common))
+
+    def passed_on(found: Windows) -> Iterator[pa.RecordBatch]:
+        source, common = compare(found)
+        copied = common & (source != found["doc_id"])
+        yield out(_matches(found, source, copied))
+        single = _only(found | {"shared": common}, ~copied)
+        yield out({"doc_id": single["doc_id"], "first": single["at"], "last": single["at"] + PASSAGE, "source": single["doc_id"]}, single)
 
-def _within_batches(often: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(batches):
-            matches, kept, alone = resolve(rows, often)
-            yield _to_arrow(matches, kept)
-            yield _to_arrow({k: v[:0] for k, v in matches.items()}, alone)
+        waiting: Windows | None = None
+        crowded = None  # an anchor with too many windows to hold
+        for batch in batches:
+            done = batch["windows"].is_null().to_numpy(zero_copy_only=False)
+            yield out({c: batch[c].filter(pa.array(done)).to_numpy() for c in names[:4]})
+            found = _carried(batch.filter(pa.array(~done)))
+            if waiting:
+                found = {name: np.concatenate([waiting[name], values]) for name, values in found.items()}
+            if not len(found["anchor"]):
+                continue
+            if crowded is not None:
+                same = found["anchor"] == crowded
+                yield from passed_on(_only(found, same))
+                found = _only(found, ~same)
+                crowded = crowded if not len(found["anchor"]) else None
+            last = found["anchor"] == found["anchor"][-1] if len(found["anchor"]) else np.empty(0, bool)
+            yield settled(_only(found, ~last))
+            waiting = _only(found, last)
+            if last.sum() > held:
+                crowded = waiting["anchor"][0]
+                yield from passed_on(waiting)
+                waiting = None
+        if waiting:
+            yield settled(waiting)
 
     return run
 
 
-def _across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Resolves suffixes and single windows sorted by anchor, and passes matches on; those of an anchor may span batches."""
-    names = ("doc_id", "first", "last", "source")
-    settle = {2 * REACH + 2: lambda rows: resolve(rows)[0], 0: _resolve_windows}
-    waiting: dict[int, dict[str, np.ndarray]] = {}
-
-    def out(matches: dict[str, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(matches[n].astype(np.int64)) for n in names], names)
-
-    for batch in batches:
-        done = batch["at"].to_numpy() < 0
-        yield out({n: batch[n].to_numpy()[done] for n in names})
-        widths = pc.binary_length(batch["around"]).to_numpy()
-        for width in settle:
-            own = batch.filter(pa.array(~done & (widths == width)))
-            if not own.num_rows:
-                continue
-            column = own["around"]
-            start = np.frombuffer(column.buffers()[1], np.int32, 1, column.offset * 4)[0]
-            around = np.frombuffer(column.buffers()[2], np.uint8, own.num_rows * width, start) if width else np.empty(0, np.uint8)
-            rows = {"around": around.reshape(own.num_rows, width), "shared": own["source"].to_numpy()} | {n: own[n].to_numpy() for n in ("anchor", "doc_id", "at")}
-            if width in waiting:
-                rows = {n: np.concatenate([waiting[width][n], rows[n]]) for n in rows}
-            cut = int(np.searchsorted(rows["anchor"], rows["anchor"][-1]))
-            waiting[width] = {n: v[cut:] for n, v in rows.items()}
-            yield out(settle[width]({n: v[:cut] for n, v in rows.items()}))
-    for width, rows in waiting.items():
-        yield out(settle[width](rows))
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, held: int = HELD) -> DataFrame:
     """Passages of at least 50 words that also stand in another document.
 
     Returns doc_id, first_word and last_word (not included, from 0), n_words, first_doc_id
@@ -278,13 +211,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``first_doc_id``, a document with a lower id; the first document that has a passage names
     itself, with ``copied`` false. Words are what white
     space separates, compared exactly. Null texts and texts of under 50 words have no rows,
-    and rows without a doc_id take no part.
+    and rows without a doc_id take no part. ``held`` bounds the memory of a task.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = texts.mapInArrow(_count_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") >= OFTEN).select("anchor").toPandas()["anchor"].to_numpy(np.int64)
-    kept = texts.mapInArrow(_within_batches(often), FIELDS)
-    matches = kept.repartition("part").sortWithinPartitions("anchor").mapInArrow(_across_batches, "doc_id long, first long, last long, source long")
+    kept = texts.mapInArrow(_within_batches, SUFFIXES)
+    found = cut_lineage(kept.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_across_batches(held), MATCHES))
+    same = Window.partitionBy("window")
+    single = found.where("window IS NOT NULL").select(
+        "doc_id", "first", "last", F.min("doc_id").over(same).alias("source"), ((F.min("doc_id").over(same) != F.max("doc_id").over(same)) | F.max("shared").over(same)).alias("common")
+    )
+    matches = found.where("window IS NULL").select("doc_id", "first", "last", "source").union(single.where("common").drop("common"))
     matches = matches.withColumn("copied", F.col("source") != F.col("doc_id"))
     order = Window.partitionBy("doc_id", "copied").orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
