@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck, tables_dir
-from trigon.plans import edge_text, exports, follow_graph, incremental
+from trigon.plans import edge_text, exports, follow_graph, incremental, removal
 from trigon.plans import sql
 
-MODULES = [follow_graph, edge_text, exports, incremental]
+MODULES = [follow_graph, edge_text, exports, incremental, removal]
 
 
 def job_for(name: str):

@@ -85,8 +85,8 @@ def forward_adjacency(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.array_sort(F.collect_list("v")).alias("nbrs"))
 
 
-def half_edges(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, as ``(x, y)``."""
-    return edges.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
-        edges.select(F.col("v").alias("x"), F.col("u").alias("y"))
+def half_edges(edges: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Both directions of every edge, as ``(x, y)``, with the columns named in ``carry``."""
+    return edges.select(F.col("u").alias("x"), F.col("v").alias("y"), *carry).unionByName(
+        edges.select(F.col("v").alias("x"), F.col("u").alias("y"), *carry)
     )

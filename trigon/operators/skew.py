@@ -57,6 +57,16 @@ def hot_keys(freq: DataFrame, keys: str | Sequence[str], freq_col: str) -> DataF
     )
 
 
+def fixed_hot_keys(freq: DataFrame, keys: str | Sequence[str], freq_col: str) -> DataFrame:
+    """``hot_keys``, found at once: for jobs that join with the same keys again and again.
+
+    The list has at most ``MAX_HOT_KEYS`` rows, so it can pass through the driver. Where no key is
+    hot, Spark drops the joins with it from all later plans.
+    """
+    hot = hot_keys(freq, keys, freq_col)
+    return freq.sparkSession.createDataFrame(hot.collect(), hot.schema)
+
+
 def _with_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     """Left-join the broadcast hot table; its key columns match ``keys`` by position.
 

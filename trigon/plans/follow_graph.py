@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon.operators import cores as C
 from trigon.operators import directed as D
 from trigon.operators import edges as E
 from trigon.operators import keyvalue as KV
 from trigon.operators import metrics as M
+from trigon.operators import quads as Q
 from trigon.operators import recommend as R
 from trigon.operators import temporal as TM
 from trigon.operators import triangles as T
@@ -265,3 +267,18 @@ def k_truss(spark: SparkSession, tables: str) -> DataFrame:
 def triangle_communities(spark: SparkSession, tables: str) -> DataFrame:
     """``(u, v, community_u, community_v)``: triangle-percolation community of each edge in a triangle."""
     return TR.triangle_communities(graph_edges(spark, tables))
+
+
+def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """``(vertex, core)``: the densest k-core each vertex belongs to."""
+    return C.core_numbers(graph_edges(spark, tables))
+
+
+def four_clique_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """``(vertex, n_four_cliques)``: groups of four mutually joined users that contain each vertex."""
+    return Q.four_clique_counts(graph_edges(spark, tables))
+
+
+def four_cycle_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """``(vertex, n_four_cycles)``: rings of four users that contain each vertex."""
+    return Q.four_cycle_counts(graph_edges(spark, tables))

@@ -128,12 +128,16 @@ def write_version(df: DataFrame, root: str) -> str:
     once its write has committed, so readers switch from the previous version to
     this one as a whole; a failed write leaves the previous version current.
     """
-    name = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    path = f"{root.rstrip('/')}/{name}"
+    path = new_version_path(root)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def new_version_path(root: str) -> str:
+    """An unused path for a new version under ``root``; it counts once ``mark_done`` has marked it."""
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version under ``root``, or None."""
     names = [n for n in child_dirs(spark, root) if n.startswith(VERSION_PREFIX)]
