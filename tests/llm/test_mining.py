@@ -49,7 +49,7 @@ def plain_phrases(texts, least: int, listed: int) -> list[tuple]:
 def test_phrases_equal_a_plain_count(spark, listed):
     rng = random.Random(5)
     words = ["New", "york", "São", "paulo", "the", "THE", "of", "a", " x", "É", "é"]
-    texts = [("".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ". ", "\n", ",", " \r\n"]) for _ in range(rng.randint(0, 60))), lang) for lang in ["en", "fr", None] for _ in range(40)]
+    texts = [("".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ". ", "\n", ",", " \r\n"]) for _ in range(rng.randint(0, 60))), lang) for lang in ["en", "en US\n", None] for _ in range(40)]
     texts += [(None, "en"), ("", None), ("...", "de"), ("one", "es"), ("same " * 500, "en"), ("und", "und")]
     got = collocations.collocations(docs_frame(spark, texts), least=4, listed=listed)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]

@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than their parts would by chance.
 
 Only the longest windows are counted: every word with the words that follow it, padded
-where its piece of text ends. A ROLLUP over these counts then sums ever shorter prefixes,
-which gives the counts of all shorter phrases, of single words and of each language, so
+where its piece of text ends. Their counts are then summed over ever shorter prefixes, down to
+a ROLLUP over words and languages. This gives the counts of all shorter phrases, so
 texts are cut into windows once and not once for each phrase length.
 
 A phrase is scored at its weakest cut: with ``a`` occurrences, and ``l`` and ``r`` of the
@@ -30,28 +30,27 @@ INSIDE = 50
 LISTED = 2000
 
 
-def _names(longest: int) -> list[str]:
-    return [f"w{i}" for i in range(1, longest + 1)]
-
-
 def longest_windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """(lang, w1, w2, ..): every word with those that follow it in its piece; null past the piece's end."""
-    names = _names(longest)
+    """Every word with up to ``longest - 1`` that follow it in its piece, as one ``key``: language, line feed, words.
+
+    No word contains a line feed. One column takes a third less space in shuffles than a column per word.
+    """
+    names = [f"w{i}" for i in range(1, longest + 1)]
     plain = string.ascii_lowercase + "\n" * len(BREAKS)
     text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase + BREAKS, plain)
     tokens = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
         F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" \n ")), "[ \t]+"), "").alias("tokens"),
     )
-    shifted = [F.slice("tokens", i + 1, F.size("tokens")) for i in range(longest)]
+    lead = [F.slice("tokens", i + 1, F.size("tokens")) for i in range(longest)]
     window = f"array<struct<{','.join(f'{n}:string' for n in names)}>>"
-    rows = tokens.select("lang", F.inline(F.arrays_zip(*shifted).cast(window))).where(F.col("w1") != "\n")
+    rows = tokens.select("lang", F.inline(F.arrays_zip(*lead).cast(window))).where(F.col("w1") != "\n")
     inside = F.lit(True)
-    columns = [F.col("w1")]
-    for name in names[1:]:
+    words = [F.concat("lang", F.lit("\n"), "w1")]
+    for name in names[1:]:  # null past the end of the piece
         inside = inside & F.coalesce(F.col(name) != "\n", F.lit(False))
-        columns.append(F.when(inside, F.col(name)).alias(name))
-    return rows.select("lang", *columns)
+        words.append(F.when(inside, F.col(name)))
+    return rows.select(F.concat_ws(" ", *words).alias("key"))
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -59,15 +58,22 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
 
     The row of size 0 has the number of all words of a language.
     """
-    names = _names(longest)
-    windows = longest_windows(docs, longest).groupBy("lang", *names).agg(F.count(F.lit(1)).alias("f"))
-    top = windows.where(F.col(names[-1]).isNotNull() & (F.col("f") >= least))
-    top = top.select("lang", F.concat_ws(" ", *names).alias("phrase"), F.lit(longest).alias("size"), "f")
-    sums = windows.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f"), F.bit_count(F.grouping_id()).alias("summed"))
-    size = F.lit(longest - 1) - F.col("summed")
-    present = F.size(F.filter(F.array(*names[:-1]), lambda w: w.isNotNull()))
-    prefixes = sums.where((F.col("summed") < longest) & (present == size) & ((size == 0) | (F.col("f") >= least)))
-    return prefixes.select("lang", F.concat_ws(" ", *names[:-1]).alias("phrase"), size.cast("int").alias("size"), "f").union(top)
+    counts = longest_windows(docs, longest).groupBy("key").agg(F.count(F.lit(1)).alias("f"))
+    phrase = F.substring_index("key", "\n", -1)
+    words = F.size(F.split(phrase, " "))
+    without_last = F.expr("left(key, length(key) - length(substring_index(key, ' ', -1)) - 1)")
+    for size in range(longest, 1, -1):
+        # each count goes to the phrase without its last word; frequent phrases also stay as they are
+        shorter = F.when(words == size, without_last).when(words < size, F.col("key"))
+        passed = F.when(shorter.isNotNull(), F.struct(shorter.alias("key"), "f"))
+        stays = F.when((words > size) | (words == size) & (F.col("f") >= least), F.struct("key", "f"))
+        counts = counts.select(F.inline(F.array_compact(F.array(passed, stays)))).groupBy("key").agg(F.sum("f").alias("f"))
+    lang = F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)")
+    found = cut_lineage(counts.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("size"), "f"))
+    sums = found.where("size = 1").rollup("lang", "phrase").agg(F.sum("f").alias("f"), F.grouping_id().alias("summed"))
+    single = sums.where((F.col("summed") == 1) | (F.col("summed") == 0) & (F.col("f") >= least))
+    single = single.select("lang", "phrase", (1 - F.col("summed")).cast("int").alias("size"), "f")
+    return single.union(found.where("size > 1"))
 
 
 def _scored(counts: DataFrame) -> DataFrame:
