@@ -122,3 +122,25 @@ def test_layouts_become_the_same_turns(spark):
     assert all([tuple(t) for t in chat.canonical_turns(f).first()["turns"]] == same for f in frames)
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.sql("SELECT 1 x"))
+
+
+def test_one_table_may_mix_layouts(spark):
+    same = [("user", "q"), ("assistant", "a")]
+    message = "array(named_struct('role', 'user', 'content', 'q'), named_struct('role', 'assistant', 'content', 'a'))"
+    value = "array(named_struct('from', 'human', 'value', 'q'), named_struct('from', 'gpt', 'value', 'a'))"
+    rows = [
+        f"{message} messages, null conversations, null instruction, null input, null output, null prompt, null completion",
+        f"null, {value}, null, null, null, null, null",
+        "null, null, 'q', null, 'a', null, null",
+        "null, null, null, null, null, 'q', 'a'",
+        "null, null, null, null, null, 'q', null",
+        "null, null, null, null, null, null, null",
+    ]
+    df = spark.sql(" UNION ALL ".join(f"SELECT {i} id, {r}" for i, r in enumerate(rows)))
+    got = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(df).collect()}
+    assert got == {0: same, 1: same, 2: same, 3: same, 4: [("user", "q"), ("assistant", "")], 5: []}
+
+
+def test_no_conversations(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(none).count() == 0

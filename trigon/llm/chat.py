@@ -36,7 +36,7 @@ def _turn(role: str, text: str) -> str:
     return f"named_struct('role', {role}, 'text', cast({text} as string))"
 
 
-#: Tried in this order; the first whose fields are all there applies.
+#: Tried in this order; a row follows the first that it has a value for.
 LAYOUTS = {
     "messages": Layout(
         ("messages[].content", "messages[].role"),
@@ -75,24 +75,28 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-def recognise(schema: StructType) -> str:
-    """The name of the layout that ``schema`` follows; columns that a layout doesn't use don't matter."""
+def recognise(schema: StructType) -> list[str]:
+    """The names of the layouts whose fields ``schema`` has; columns that a layout doesn't use don't matter."""
     have = field_paths(schema)
-    for name, layout in LAYOUTS.items():
-        if fingerprint(have & set(layout.paths)) == fingerprint(set(layout.paths)):
-            return name
-    raise ValueError(f"no chat layout has the fields {sorted(have)}")
+    found = [name for name, layout in LAYOUTS.items() if fingerprint(have & set(layout.paths)) == fingerprint(set(layout.paths))]
+    if not found:
+        raise ValueError(f"no chat layout has the fields {sorted(have)}")
+    return found
 
 
 def canonical_turns(df: DataFrame) -> DataFrame:
-    """``df`` with a column ``turns``: an array of (role, text), whatever layout it follows.
+    """``df`` with a column ``turns``: an array of (role, text), whatever layout each row follows.
 
-    A null role or text becomes empty, and a null record has no turns. Other columns stay;
-    an earlier column ``turns`` is replaced.
+    A table may mix layouts. A row follows the first one that it has a value for, in the order of
+    ``LAYOUTS``; without any value it has no turns. A null role or text becomes empty. Other columns
+    stay; an earlier column ``turns`` is replaced.
     """
-    turns = F.coalesce(F.expr(LAYOUTS[recognise(df.schema)].turns), F.expr("array()"))
+    turns = F
+    for name in recognise(df.schema):
+        columns = sorted({path.split("[")[0] for path in LAYOUTS[name].paths})
+        turns = turns.when(F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(True)) for c in columns]), F.expr(LAYOUTS[name].turns))
     filled = lambda t: F.struct(*[F.coalesce(t[c], F.lit("")).alias(c) for c in ("role", "text")])
-    return df.withColumn("turns", F.transform(turns, filled))
+    return df.withColumn("turns", F.transform(F.coalesce(turns, F.expr("array()")), filled))
 
 
 def escape(text: Column) -> Column:
