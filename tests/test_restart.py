@@ -6,14 +6,16 @@ import datetime
 import os
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from trigon.plans import incremental, staged
 from trigon.sources import text as P
 from trigon.sources.follows import follow_edge_table
-from trigon.storage import child_dirs
+from trigon.storage import child_dirs, committed_batches
 from trigon.streaming import edges as stream_edges
 from trigon.streaming import triangles as stream_triangles
+from trigon.streaming import windows as stream_windows
 
 EDGE_TEXT = ["1 2", "2 3", "3 1", "3 4", "4 5", "5 3", "4 4", "", "#comment", "6 7 9", "7 8", "8 6", "2 1"]
 
@@ -166,3 +168,51 @@ def test_late_events_reach_the_edge_table(spark, tmp_path):
     stream_edges.ingest_follow_edges(events, str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
     got = sorted((r.u, r.v, r.n_events) for r in stream_edges.read_edge_table(spark, str(tmp_path / "table")).collect())
     assert got == [(1, 2, 1), (3, 4, 1), (5, 6, 1)]
+
+
+def edges_of(rows) -> set[tuple[int, int]]:
+    return {tuple(sorted((r[1], r[2]))) for r in rows if r[1] is not None and r[2] is not None and r[1] != r[2]}
+
+
+def arrival_date(row) -> datetime.date:
+    return row[4].astimezone(datetime.timezone.utc).date()
+
+
+@pytest.mark.parametrize("days", [1, 9])
+def test_window_count_survives_restart(spark, tmp_path, monkeypatch, days):
+    monkeypatch.setattr(stream_windows, "AT_ONCE", 7)
+    rows = follow_rows()
+    source, state, checkpoint = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    seen = []
+    for part in (rows[:6], rows[6:]):
+        write_stream_files(spark, source, part)
+        events = stream_edges.follow_event_stream(spark, source, SCHEMA, max_files_per_trigger=1)
+        stream_windows.sliding_window_count(events, state, checkpoint, days).awaitTermination()
+        seen.append(sorted(tuple(r) for r in stream_windows.window_totals(spark, state).collect()))
+    expected = []
+    for n in range((arrival_date(rows[-1]) - arrival_date(rows[0])).days + 1):
+        end = arrival_date(rows[0]) + datetime.timedelta(n)
+        alive = edges_of(r for r in rows if 0 <= (end - arrival_date(r)).days < days)
+        if alive:
+            expected.append((end, len(alive), brute_triangles(alive)))
+    assert seen[1] == expected
+    assert 0 < len(seen[0]) < len(expected)
+    stored = spark.read.parquet(f"{committed_batches(spark, state)[-1]}/edges")
+    assert stored.count() == expected[-1][1]
+
+
+def test_totals_of_a_day_can_be_read_before_the_next_one(spark, tmp_path):
+    rows = follow_rows()
+    source, state = str(tmp_path / "src"), str(tmp_path / "state")
+    write_stream_files(spark, source, rows[:4])
+    events = stream_edges.follow_event_stream(spark, source, SCHEMA, max_files_per_trigger=1)
+    query = stream_triangles.running_triangle_count(events, state, str(tmp_path / "ckpt"), available_now=False)
+    try:
+        query.processAllAvailable()
+        first = {r.ingest_date: r.n_edges for r in stream_triangles.daily_totals(spark, state).collect()}
+        write_stream_files(spark, source, rows[4:8])
+        query.processAllAvailable()
+        second = {r.ingest_date: r.n_edges for r in stream_triangles.daily_totals(spark, state).collect()}
+    finally:
+        query.stop()
+    assert first == {d: second[d] for d in first} and max(second.values()) > max(first.values())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.operators.skew import triangle_edge_join
 from trigon.operators.triangles import TrianglePlan
 
 PATTERNS = ["030C", "030T", "120C", "120D", "120U", "210", "300"]
@@ -31,8 +32,10 @@ def triangle_census(pairs: DataFrame) -> DataFrame:
     def side(x: str, y: str) -> DataFrame:
         return edges.select(F.col("u").alias(x), F.col("v").alias(y), F.col("up").alias(x + y), F.col("down").alias(y + x))
 
-    triangles = TrianglePlan(edges.select("u", "v")).listing()
-    known = triangles.join(side("a", "b"), ["a", "b"]).join(side("a", "c"), ["a", "c"]).join(side("b", "c"), ["b", "c"])
+    plan = TrianglePlan(edges.select("u", "v"))
+    known = plan.listing()
+    for (x, y), third in (("ab", "c"), ("ac", "b"), ("bc", "a")):
+        known = triangle_edge_join(known, side(x, y), [x, y], plan.hot, third)
     pattern = F.expr("""
         CASE ab * ba + ac * ca + bc * cb
           WHEN 3 THEN '300'

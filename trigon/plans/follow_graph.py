@@ -21,6 +21,7 @@ from trigon.operators import keyvalue as KV
 from trigon.operators import metrics as M
 from trigon.operators import quads as Q
 from trigon.operators import recommend as R
+from trigon.operators import similar as S
 from trigon.operators import temporal as TM
 from trigon.operators import triangles as T
 from trigon.operators import truss as TR
@@ -282,3 +283,8 @@ def four_clique_counts(spark: SparkSession, tables: str) -> DataFrame:
 def four_cycle_counts(spark: SparkSession, tables: str) -> DataFrame:
     """``(vertex, n_four_cycles)``: rings of four users that contain each vertex."""
     return Q.four_cycle_counts(graph_edges(spark, tables))
+
+
+def similar_contact_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """``(u, v, n_common, similarity)``: pairs of users with largely the same contacts, likely duplicates."""
+    return S.similar_neighbourhoods(graph_edges(spark, tables))
