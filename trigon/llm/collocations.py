@@ -13,7 +13,11 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,29 +32,71 @@ LEAST = 10
 #: Share of its occurrences, in percent, that a phrase may have inside one longer phrase.
 INSIDE = 50
 LISTED = 2000
+#: Words whose windows a task counts together before the shuffle.
+WORDS_AT_ONCE = 2_000_000
+
+
+def _windows(words: list[bytes], lengths: list[int], longest: int) -> tuple[pa.Array, np.ndarray]:
+    """Distinct windows of pieces that follow each other, as joined words in order, and how often each occurs.
+
+    A window is a word with up to ``longest - 1`` that follow it in its piece.
+    """
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    codes = np.argsort(order)[coded.indices.to_numpy()]
+    counts = np.array(lengths)
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(codes))  # words to the piece's end, this one included
+    most = len(order) + 1
+    window, span = codes, most
+    for ahead in range(1, longest):
+        following = np.zeros(len(codes), np.int64)
+        following[:-ahead] = codes[ahead:] + 1
+        if span * most >= 2**63:  # number the windows anew, in the same order
+            found, window = np.unique(window, return_inverse=True)
+            span = len(found)
+        window, span = window * most + np.where(left > ahead, following, 0), span * most
+    _, first, times = np.unique(window, return_index=True, return_counts=True)
+    lead = [np.minimum(first + ahead, len(codes) - 1) for ahead in range(longest)]
+    columns = [coded.dictionary.take(pa.array(order[codes[at]], mask=left[first] <= ahead)) for ahead, at in enumerate(lead)]
+    return pc.binary_join_element_wise(*columns, b" ", null_handling="skip"), times
+
+
+def _count_windows(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    plain = bytes.maketrans((string.ascii_uppercase + BREAKS).encode(), string.ascii_lowercase.encode() + b"\n" * len(BREAKS))
+
+    def counted(held: dict[str, tuple[list[bytes], list[int]]]) -> Iterator[pa.RecordBatch]:
+        for lang, (words, lengths) in held.items():
+            windows, times = _windows(words, lengths, longest)
+            keys = pc.binary_join_element_wise(pa.scalar(f"{lang}\n".encode()), windows, b"")
+            yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(times.astype(np.int64))], ["key", "f"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, tuple[list[bytes], list[int]]] = {}
+        size = 0
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"]):
+                for piece in (text.as_py() or "").encode().translate(plain).split(b"\n"):
+                    if own := piece.split():
+                        words, lengths = held.setdefault(NO_LANGUAGE if lang.as_py() is None else lang.as_py(), ([], []))
+                        words += own
+                        lengths.append(len(own))
+                        size += len(own)
+                        if size >= WORDS_AT_ONCE:
+                            yield from counted(held)
+                            held, size = {}, 0
+        yield from counted(held)
+
+    return run
 
 
 def longest_windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """Every word with up to ``longest - 1`` that follow it in its piece, as one ``key``: language, line feed, words.
+    """Every word with up to ``longest - 1`` that follow it in its piece, as (key, f).
 
-    No word contains a line feed. One column takes a third less space in shuffles than a column per word.
+    ``key`` is the language, a line feed (which no word contains) and the words. Tasks count the windows of
+    many texts at once, in order, which more than halves what shuffles have to move.
     """
-    names = [f"w{i}" for i in range(1, longest + 1)]
-    plain = string.ascii_lowercase + "\n" * len(BREAKS)
-    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase + BREAKS, plain)
-    tokens = docs.select(
-        F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
-        F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" \n ")), "[ \t]+"), "").alias("tokens"),
-    )
-    lead = [F.slice("tokens", i + 1, F.size("tokens")) for i in range(longest)]
-    window = f"array<struct<{','.join(f'{n}:string' for n in names)}>>"
-    rows = tokens.select("lang", F.inline(F.arrays_zip(*lead).cast(window))).where(F.col("w1") != "\n")
-    inside = F.lit(True)
-    words = [F.concat("lang", F.lit("\n"), "w1")]
-    for name in names[1:]:  # null past the end of the piece
-        inside = inside & F.coalesce(F.col(name) != "\n", F.lit(False))
-        words.append(F.when(inside, F.col(name)))
-    return rows.select(F.concat_ws(" ", *words).alias("key"))
+    texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    return texts.mapInArrow(_count_windows(longest), "key string, f long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -58,7 +104,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
 
     The row of size 0 has the number of all words of a language.
     """
-    counts = longest_windows(docs, longest).groupBy("key").agg(F.count(F.lit(1)).alias("f"))
+    counts = longest_windows(docs, longest).groupBy("key").agg(F.sum("f").alias("f"))
     phrase = F.substring_index("key", "\n", -1)
     words = F.size(F.split(phrase, " "))
     without_last = F.expr("left(key, length(key) - length(substring_index(key, ' ', -1)) - 1)")
