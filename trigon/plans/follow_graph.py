@@ -25,6 +25,7 @@ from trigon.operators import similar as S
 from trigon.operators import temporal as TM
 from trigon.operators import triangles as T
 from trigon.operators import truss as TR
+from trigon.operators import walks as W
 from trigon.sources.follows import follow_pairs
 
 
@@ -288,3 +289,16 @@ def four_cycle_counts(spark: SparkSession, tables: str) -> DataFrame:
 def similar_contact_accounts(spark: SparkSession, tables: str) -> DataFrame:
     """``(u, v, n_common, similarity)``: pairs of users with largely the same contacts, likely duplicates."""
     return S.similar_neighbourhoods(graph_edges(spark, tables))
+
+
+def follow_pagerank(spark: SparkSession, tables: str) -> DataFrame:
+    """``(vertex, score)``: each user's influence, as the share of a random walk along follows."""
+    pairs = follow_pairs(follows(spark, tables)).where("src != dst")
+    return W.influence(pairs.select(F.col("src").alias("x"), F.col("dst").alias("y")).distinct())
+
+
+def closest_accounts(spark: SparkSession, tables: str, source: int | None = None) -> DataFrame:
+    """``(source, vertex, score)``: the accounts closest to ``source``, which is the newest one by default."""
+    edges = graph_edges(spark, tables)
+    source = source if source is not None else edges.agg(F.max("v")).first()[0]
+    return W.closest(edges, source if source is not None else 0)
