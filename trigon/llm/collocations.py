@@ -33,7 +33,7 @@ LEAST = 10
 INSIDE = 50
 LISTED = 2000
 #: Words whose windows a task counts together before the shuffle.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 500_000
 
 
 def _windows(words: list[bytes], lengths: list[int], longest: int) -> tuple[pa.Array, np.ndarray]:
