@@ -80,16 +80,20 @@ def upload_triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def crawl_edges(lines: DataFrame, path: str = "path", line: str = "line") -> DataFrame:
+    """``(folder, u, v)``: the distinct edges of each folder of edge-list files; a bad id fails the job."""
+    parsed = P.parse_edges(lines.withColumn("folder", folder_of(F.col(path))), line, keep=["folder"])
+    return distinct_edges(canonical_edges(parsed, carry=["folder"]), by=["folder"])
+
+
 def triangle_count_per_folder(lines: DataFrame, path: str = "path", line: str = "line") -> DataFrame:
     """``(folder, n_edges, n_triangles)``: each folder of edge-list files counted as its own graph.
 
     A bad id anywhere fails the job. All folders are counted side by side in one
     plan keyed by folder; folders whose files hold no edge report zeros.
     """
-    with_folder = lines.withColumn("folder", folder_of(F.col(path)))
-    folders = with_folder.select("folder").distinct()
-    parsed = P.parse_edges(with_folder, line, keep=["folder"])
-    edges = distinct_edges(canonical_edges(parsed, carry=["folder"]), by=["folder"])
+    folders = lines.select(folder_of(F.col(path)).alias("folder")).distinct()
+    edges = crawl_edges(lines, path, line)
     n_edges = edges.groupBy("folder").agg(F.count(F.lit(1)).cast("long").alias("n_edges"))
     n_tri = TrianglePlan(edges, by=["folder"]).count()
     return folders.join(n_edges, "folder", "left").join(n_tri, "folder", "left").select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.plans import follow_graph
+from trigon.plans.edge_text import crawl_edges
 from trigon.sources import follows as FS
 from trigon.sources import text as P
 from trigon.storage import read_latest, scratch_path, write_version
@@ -65,3 +66,20 @@ def clean_follow_events(
     rejected.write.mode("errorifexists").parquet(_out(spark, quarantine, "rejected-follows"))
     clean.write.mode("errorifexists").parquet(clean_path)
     return spark.read.parquet(clean_path)
+
+
+def merge_edge_sources(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """``(u, v, in_follows, n_folders)``: the edges of the follow log and of the crawled files in one table.
+
+    ``n_folders`` counts the crawl folders that have the edge. The table is written as a new version under
+    ``output``, which replaces the one before as a whole. A bad id in a crawled line fails the job, and
+    then the version before stays current.
+    """
+    root = _out(spark, output, "merged-edges")
+    crawled = crawl_edges(follow_graph.table(spark, tables, "edge_lines")).groupBy("u", "v").agg(F.count(F.lit(1)).alias("n_folders"))
+    followed = follow_graph.graph_edges(spark, tables).withColumn("in_follows", F.lit(True))
+    merged = followed.join(crawled, ["u", "v"], "full").select(
+        "u", "v", F.coalesce("in_follows", F.lit(False)).alias("in_follows"), F.coalesce("n_folders", F.lit(0)).cast("long").alias("n_folders")
+    )
+    write_version(merged, root)
+    return read_latest(spark, root)

@@ -26,6 +26,7 @@ from trigon.operators import temporal as TM
 from trigon.operators import triangles as T
 from trigon.operators import truss as TR
 from trigon.operators import walks as W
+from trigon.operators.skew import salted_join
 from trigon.sources.follows import follow_pairs
 
 
@@ -302,3 +303,32 @@ def closest_accounts(spark: SparkSession, tables: str, source: int | None = None
     edges = graph_edges(spark, tables)
     source = source if source is not None else edges.agg(F.max("v")).first()[0]
     return W.closest(edges, source if source is not None else 0)
+
+def triangle_count_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """``(country, n_triangles, n_inside, transitivity)`` per account country, letter case aside.
+
+    ``n_triangles`` are those with an account of the country, ``n_inside`` those with no other.
+    Accounts without a country are a group of their own; ids without an account belong to none.
+    """
+    home = table(spark, tables, "accounts").select(F.col("user_id").alias("vertex"), F.struct(F.upper("country").alias("country")).alias("home"))
+    edges = graph_edges(spark, tables)
+    plan = T.TrianglePlan(edges)
+    listing = plan.listing()
+    placed = listing
+    for corner, other in (("a", "b"), ("b", "c"), ("c", "a")):
+        placed = salted_join(placed, home.select(F.col("vertex").alias(corner), F.col("home").alias(f"home_{corner}")), corner, plan.hot, [other], "left")
+    homes = F.array("home_a", "home_b", "home_c")
+    groups = F.array_compact(F.array_distinct(homes))
+    inside = (F.size(groups) == 1) & F.forall(homes, lambda h: h.isNotNull())
+    counts = placed.select(F.explode(groups).alias("home"), inside.cast("long").alias("inside")).groupBy("home").agg(F.count(F.lit(1)).alias("n_triangles"), F.sum("inside").alias("n_inside"))
+    degree = F.col("degree").cast("long")
+    corners = plan.degrees.join(T.vertex_triangle_counts(edges, listing, plan.degrees), "vertex")
+    members = home.join(corners, "vertex", "left").groupBy("home").agg(F.sum("n_triangles").alias("closed"), F.sum(F.shiftright(degree * (degree - 1), 1)).alias("pairs"))
+    # structs keep the group without a country joinable
+    joined = members.join(counts, "home", "left")
+    return joined.select(
+        "home.country",
+        F.coalesce("n_triangles", F.lit(0)).cast("long").alias("n_triangles"),
+        F.coalesce("n_inside", F.lit(0)).cast("long").alias("n_inside"),
+        F.when(F.col("pairs") > 0, F.col("closed") / F.col("pairs")).alias("transitivity"),
+    )
