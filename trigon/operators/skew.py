@@ -5,28 +5,26 @@ degrees: in a follow graph a mass-follow bot or a celebrity can end a third of a
 edges. A plain shuffle join sends every row of such a key to one task.
 
 ``hot_keys`` lists the keys that need splitting, from a table of exact frequencies (the
-degree table, in practice): the 10,000 most frequent of those above a task's budget. No other key
-can hold more than one part in 10,000 of all rows, and the list can be broadcast at any data size.
-``salted_join`` then spreads each hot key over ``ceil(frequency / budget)`` salts, 10,000 at most. Rows of
+degree table, in practice). A task's budget is at least one part in 10,000 of the rows of all large
+keys, so never more than 10,000 keys are above it, and the list can be broadcast at any data size.
+``salted_join`` then spreads each hot key over ``ceil(frequency / budget)`` salts. Rows of
 the large side get a salt from a hash of their other columns; rows of the small side for a
 hot key are copied once per salt. Cold keys keep salt 0 and join as usual, and no row is
 dropped or duplicated in the result.
 
-The session setting ``trigon.skew.rowsPerTask`` (default 1,000,000) is the budget.
+The session setting ``trigon.skew.rowsPerTask`` (default 1,000,000) is the lowest budget.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_KEY = "trigon.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
-#: Tasks that one key is spread over at most.
-MOST_SALTS = 10_000
 
 HOT_PREFIX = "_hot_"
 N_SALTS = "_n_salts"
@@ -46,16 +44,16 @@ def hot_keys(freq: DataFrame, keys: str | Sequence[str], freq_col: str) -> DataF
     """The keys that need splitting, with their salt counts: at most ``MAX_HOT_KEYS`` rows.
 
     ``freq`` holds one row per key with an upper bound on how often the key occurs
-    on the large side of later joins. Columns are ``_hot_<key>`` for each key column and
-    ``_n_salts``.
+    on the large side of later joins. Every key above the budget is listed. Columns are
+    ``_hot_<key>`` for each key column and ``_n_salts``.
     """
     keys = _as_list(keys)
-    budget = _conf_int(freq.sparkSession, ROWS_PER_TASK_KEY, DEFAULT_ROWS_PER_TASK)
-    most_frequent = freq.where(F.col(freq_col) > budget).orderBy(F.desc(freq_col), *keys).limit(MAX_HOT_KEYS)
-    return most_frequent.select(
-        *[F.col(k).alias(HOT_PREFIX + k) for k in keys],
-        F.least(F.ceil(F.col(freq_col) / F.lit(budget)), F.lit(MOST_SALTS)).cast("int").alias(N_SALTS),
-    )
+    lowest = _conf_int(freq.sparkSession, ROWS_PER_TASK_KEY, DEFAULT_ROWS_PER_TASK)
+    # only the few keys above the lowest budget are summed, in the same pass
+    large = freq.where(F.col(freq_col) > lowest).select(*keys, F.col(freq_col).cast("double").alias("_n"))
+    share = F.sum("_n").over(Window.partitionBy()) / F.lit(MAX_HOT_KEYS)
+    listed = large.withColumn("_budget", F.greatest(F.lit(float(lowest)), share)).where("_n > _budget")
+    return listed.select(*[F.col(k).alias(HOT_PREFIX + k) for k in keys], F.ceil(F.col("_n") / F.col("_budget")).cast("int").alias(N_SALTS))
 
 
 def fixed_hot_keys(freq: DataFrame, keys: str | Sequence[str], freq_col: str) -> DataFrame:
