@@ -31,3 +31,7 @@ def test_hub_wedges_need_few_copies_of_its_neighbours(spark):
     found = T.wedges(star(spark, 300))
     assert shuffled_rows(found) < 300 * 60
     assert found.distinct().count() == found.where("apex = 0 AND u < v").count() == 300 * 299 // 2
+
+
+def test_hub_pair_records_need_few_copies_of_its_neighbours(spark):
+    assert shuffled_rows(T.pair_records(star(spark, 300))) < 300 * 60
