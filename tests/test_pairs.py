@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import DataFrame
 
+from tests.graphs import hub_graph
 from trigon.operators import triangles as T
+from trigon.plans import staged
+from trigon.sources import text as P
 
 
 def shuffled_rows(df: DataFrame) -> int:
@@ -35,3 +41,18 @@ def test_hub_wedges_need_few_copies_of_its_neighbours(spark):
 
 def test_hub_pair_records_need_few_copies_of_its_neighbours(spark):
     assert shuffled_rows(T.pair_records(star(spark, 300))) < 300 * 60
+
+
+def test_pair_records_are_stored_once_and_compressed(spark, tmp_path):
+    (tmp_path / "edges.txt").write_text("".join(f"{u} {v}\n" for u, v in sorted(hub_graph(1))))
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "kept"))
+    try:
+        records = staged.pair_records_job(spark, str(tmp_path / "edges.txt"), str(tmp_path / "records"))
+        kept = spark.read.parquet(*glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/lineage-*"))
+        assert kept.count() == len(hub_graph(1)) < records.count()
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(os.path.dirname(before.removeprefix("file:")))
+    assert glob.glob(f"{tmp_path}/records/*.gz")
+    assert P.read_key_values(spark, str(tmp_path / "records")).count() == records.count()
