@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.graphs import hub_graph
@@ -56,3 +57,17 @@ def test_pair_records_are_stored_once_and_compressed(spark, tmp_path):
             spark.sparkContext.setCheckpointDir(os.path.dirname(before.removeprefix("file:")))
     assert glob.glob(f"{tmp_path}/records/*.gz")
     assert P.read_key_values(spark, str(tmp_path / "records")).count() == records.count()
+
+
+def test_open_wedges_are_left_out_before_the_shuffle(spark):
+    records = spark.range(5000).selectExpr("concat(id, ',', id + 1) AS key", "7L AS value")
+    edges = spark.range(10).selectExpr("concat(id, ',', id + 1) AS key", "-1L AS value")
+    found = staged.records_of_edges(records.union(edges), edges)
+    assert found.count() < 100
+    assert {tuple(r) for r in staged.edge_counts_from_records(found).collect()} == {(i, i + 1, 1) for i in range(10)}
+
+
+def test_bad_pair_records_fail_even_without_an_edge(spark, tmp_path):
+    (tmp_path / "records.txt").write_text("1,2\t3\n1,2\tx\n")
+    with pytest.raises(Exception, match="key/value line"):
+        staged.edge_counts_job(spark, str(tmp_path / "records.txt"), str(tmp_path / "counts"))
