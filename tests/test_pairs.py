@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.graphs import hub_graph
+from tests.graphs import edge_frame, hub_graph
 from trigon.operators import triangles as T
 from trigon.plans import staged
 from trigon.sources import text as P
@@ -71,3 +71,14 @@ def test_bad_pair_records_fail_even_without_an_edge(spark, tmp_path):
     (tmp_path / "records.txt").write_text("1,2\t3\n1,2\tx\n")
     with pytest.raises(Exception, match="key/value line"):
         staged.edge_counts_job(spark, str(tmp_path / "records.txt"), str(tmp_path / "counts"))
+
+
+def test_jobs_in_a_row_give_the_total_of_the_graph(spark, tmp_path):
+    edges = hub_graph(2)
+    (tmp_path / "edges.txt").write_text("".join(f"{u} {v}\n" for u, v in sorted(edges)))
+    at = {name: str(tmp_path / name) for name in ("edges.txt", "records", "counts", "total")}
+    staged.pair_records_job(spark, at["edges.txt"], at["records"])
+    assert glob.glob(f"{at['records']}/*.gz")
+    staged.edge_counts_job(spark, at["records"], at["counts"])
+    total = staged.total_job(spark, at["counts"], at["total"]).first()
+    assert total.value == T.TrianglePlan(edge_frame(spark, edges)).count().first().n_triangles
