@@ -9,6 +9,8 @@ import pytest
 
 from tests.conftest import tables_dir
 from tests.graphs import edge_frame, hub_graph, neighbours, random_graph
+from tests.test_pairs import shuffled_rows
+from trigon.operators import similar as S
 from trigon.operators.similar import similar_neighbourhoods
 from trigon.plans import follow_graph
 
@@ -44,3 +46,12 @@ def test_follow_graph(spark):
     got = follow_graph.similar_contact_accounts(spark, tables_dir("sf0.001"))
     assert got.dtypes == [("u", "bigint"), ("v", "bigint"), ("n_common", "bigint"), ("similarity", "double")]
     assert {(r.u, r.v) for r in got.collect()} == set(plain_pairs(edges))
+
+
+def test_vertices_that_know_only_hubs_meet_from_few_copies(spark, monkeypatch):
+    met = []
+    pair = S.paired
+    monkeypatch.setattr(S, "paired", lambda *args: met.append(pair(*args)) or met[0])
+    edges = {(hub, i) for hub in range(5) for i in range(5, 205)}
+    S.similar_neighbourhoods(edge_frame(spark, edges))
+    assert shuffled_rows(met[0]) < 200 * 60
