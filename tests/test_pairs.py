@@ -44,6 +44,19 @@ def test_hub_pair_records_need_few_copies_of_its_neighbours(spark):
     assert shuffled_rows(T.pair_records(star(spark, 300))) < 300 * 60
 
 
+def test_pairs_are_counted_where_they_are_made(spark):
+    found = T.pair_stats(T.pair_records(star(spark, 300), together=True))
+    assert shuffled_rows(found) < 300 * 60
+    assert found.where("n_wedges = 1 AND NOT is_edge").count() == 300 * 299 // 2
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_pairs_made_together_have_the_same_counts(spark, seed):
+    edges = edge_frame(spark, hub_graph(seed))
+    apart, together = (T.pair_stats(T.pair_records(edges, together=t)) for t in (False, True))
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, apart.collect()))
+
+
 def test_pair_records_are_stored_once_and_compressed(spark, tmp_path):
     (tmp_path / "edges.txt").write_text("".join(f"{u} {v}\n" for u, v in sorted(hub_graph(1))))
     before = spark.sparkContext.getCheckpointDir()
