@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tests.graphs import edge_frame, hub_graph, neighbours, random_graph
+from tests.test_pairs import shuffled_rows
 from trigon.operators.quads import four_clique_counts, four_cycle_counts
 from trigon.plans import follow_graph
 
@@ -44,6 +46,23 @@ def test_four_cycles(spark, edges):
     assert got == plain_cycles(edges)
 
 
+@pytest.fixture
+def whole_keys(spark):
+    """No vertex counts as hot, so no list is split."""
+    before = spark.conf.get("trigon.skew.rowsPerTask")
+    spark.conf.set("trigon.skew.rowsPerTask", "1000000")
+    yield
+    spark.conf.set("trigon.skew.rowsPerTask", before)
+
+
+def test_paths_of_rings_travel_as_lists(spark, whole_keys):
+    # every one of 60 vertices is joined to 60 others, so there are far more paths than edges
+    edges = spark.range(60).crossJoin(spark.range(100, 160).withColumnRenamed("id", "v")).select(F.col("id").alias("u"), "v")
+    found = four_cycle_counts(edges)
+    assert shuffled_rows(found) < 60 * 60 * 20
+    assert {r.n_four_cycles for r in found.collect()} == {59 * 60 * 59 // 2}
+
+
 def test_plain_cycles_are_rings():
     near = neighbours(GRAPHS[0])
     rings = Counter(x for ring in permutations(near, 4) if all(b in near[a] for a, b in zip(ring, ring[1:] + ring[:1])) for x in ring)

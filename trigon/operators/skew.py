@@ -137,6 +137,19 @@ def paired(items: DataFrame, key: str, item: str, hot: DataFrame) -> DataFrame:
     )
 
 
+def dealt_lists(rows: DataFrame, key: str, items: str, hot: DataFrame) -> DataFrame:
+    """``rows`` with a column ``part``: the lists ``items`` of a hot key are split, equal items always into the same part.
+
+    Rows without items are left out. Other keys have part 0 only.
+    """
+    salted = _with_hot(rows, [key], hot).withColumn(N_SALTS, F.coalesce(N_SALTS, F.lit(1)))
+    part = lambda item: F.pmod(F.xxhash64(item), F.col(N_SALTS)).cast("int")
+    parts = F.when(F.col(N_SALTS) > 1, F.array_distinct(F.transform(items, part))).otherwise(F.array(F.lit(0)))
+    split = salted.withColumn("part", F.explode(parts))
+    own = F.when(F.col(N_SALTS) > 1, F.filter(items, lambda item: part(item) == F.col("part"))).otherwise(F.col(items))
+    return split.withColumn(items, own).where(F.size(items) > 0).drop(N_SALTS)
+
+
 def _with_edge_salts(df: DataFrame, ends: Sequence[str], hot_vertices: DataFrame) -> DataFrame:
     """``df`` with ``_n_salts`` for the edge ``ends``: the lower salt count of its two vertices."""
     vertex = next(c for c in hot_vertices.columns if c != N_SALTS)
