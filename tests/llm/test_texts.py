@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -105,6 +107,21 @@ def repeated_words(texts: list[str]) -> dict[bool, set[tuple[int, int]]]:
     return found
 
 
+def test_search_for_passages_holds_few_windows_at_once():
+    rng = random.Random(5)
+    words = prose(rng, 20_000)
+    texts = [" ".join(rng.choices(words, k=20_000)) for _ in range(100)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in repeats._within_batches(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 100_000
+    assert peak < 160_000_000
+
+
 @pytest.mark.parametrize("held", [1, repeats.HELD])
 @pytest.mark.parametrize("batches", [1, 6])
 def test_every_repeated_window_is_found(spark, batches, held):

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,9 @@ from trigon.storage import cut_lineage
 
 PASSAGE = 50
 ANCHOR = 33
-#: Characters of text that are searched together before the shuffle.
+#: Characters of text that are searched together before the shuffle, and that are hashed at a time.
 TEXT_AT_ONCE = 8_000_000
+SLICE = 500_000
 #: Windows with one anchor that a task holds at once.
 HELD = 2_000_000
 
@@ -110,34 +112,51 @@ def _matches(found: Windows, source: np.ndarray, chosen: np.ndarray) -> dict[str
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
-    """Windows of so many documents at once that their texts have about TEXT_AT_ONCE characters."""
+    """Windows of so many documents at once that their texts have about TEXT_AT_ONCE characters.
+
+    Texts are hashed SLICE by slice, as that takes several times the memory of the windows themselves.
+    """
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
-        texts, start, size = batch["text"].to_pylist(), 0, 0
-        for i, text in enumerate(texts):
-            size += len(text or "")
-            if size >= TEXT_AT_ONCE or i + 1 == len(texts):
-                yield windows(texts[start : i + 1], ids[start : i + 1])
+        ids, texts = batch["doc_id"].to_numpy(), batch["text"]
+        sizes = pc.fill_null(pc.utf8_length(texts), 0).to_pylist()
+        parts: list[Windows] = []
+        start, size, held = 0, 0, 0
+        for i, n in enumerate(sizes):
+            size, held = size + n, held + n
+            whole = held >= TEXT_AT_ONCE or i + 1 == len(sizes)
+            if whole or size >= SLICE:
+                parts.append(windows(texts[start : i + 1].to_pylist(), ids[start : i + 1]))
                 start, size = i + 1, 0
+            if whole:
+                found = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+                parts, held = [], 0
+                yield found
+                del found
 
 
-def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copies among the documents of a batch, and suffixes with the windows that other batches must see."""
+def _sorted_out(found: Windows) -> Iterator[pa.RecordBatch]:
+    """Copies among documents, and suffixes with the windows that other batches must see."""
     names = [f.split()[0] for f in SUFFIXES.split(", ")]
+    source, common = compare(found)
+    copied = common & (source != found["doc_id"])
+    copies = _matches(found, source, copied)
+    n = len(copies["doc_id"])
+    # copies go to any task, as their anchor is not needed any more
+    yield pa.RecordBatch.from_arrays([pa.array(copies["doc_id"] * 31 + copies["first"]), *(pa.array(copies[c]) for c in names[1:5]), pa.nulls(n, pa.binary())], names)
+    kept = _only(found, ~copied)
+    hashes = kept["window"] | common[~copied].astype(np.uint64)
+    starts, ends = _stretches(kept, kept["anchor"])
+    offsets = np.append(starts, len(hashes)).astype(np.int32) * 8
+    carried = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(hashes))])
+    blank = pa.nulls(len(starts), pa.int64())
+    yield pa.RecordBatch.from_arrays([pa.array(kept["anchor"][starts]), pa.array(kept["doc_id"][starts]), pa.array(kept["at"][starts]), blank, blank, carried], names)
+
+
+def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies within each batch of documents, and the suffixes that are left."""
     for found in _texts(batches):
-        source, common = compare(found)
-        copied = common & (source != found["doc_id"])
-        copies = _matches(found, source, copied)
-        n = len(copies["doc_id"])
-        # copies go to any task, as their anchor is not needed any more
-        yield pa.RecordBatch.from_arrays([pa.array(copies["doc_id"] * 31 + copies["first"]), *(pa.array(copies[c]) for c in names[1:5]), pa.nulls(n, pa.binary())], names)
-        kept = _only(found, ~copied)
-        hashes = kept["window"] | common[~copied].astype(np.uint64)
-        starts, ends = _stretches(kept, kept["anchor"])
-        offsets = np.append(starts, len(hashes)).astype(np.int32) * 8
-        carried = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(hashes))])
-        blank = pa.nulls(len(starts), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(kept["anchor"][starts]), pa.array(kept["doc_id"][starts]), pa.array(kept["at"][starts]), blank, blank, carried], names)
+        yield from _sorted_out(found)
+        del found  # or it would be held while the next texts are hashed
 
 
 def _carried(batch: pa.RecordBatch) -> Windows:
