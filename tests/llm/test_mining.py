@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_pairs import shuffled_rows
 from trigon.llm import clustering, collocations, rules
 from trigon.llm.samples import fold
 
@@ -56,6 +57,16 @@ def test_phrases_equal_a_plain_count(spark, listed):
     assert sorted(map(tuple, got.collect())) == plain_phrases(texts, 4, listed)
 
 
+@pytest.mark.parametrize("longest", [2, 4])
+def test_windows_are_shuffled_once(spark, longest):
+    docs = docs_frame(spark, [("a b c d a b c d. A b", "en"), ("a b c", "en"), ("a b", None)])
+    found = collocations.window_counts(docs, longest, least=2)
+    assert shuffled_rows(found) == collocations.longest_windows(docs, longest).count()
+    got = {(r.lang, r.phrase): (r["size"], r.f) for r in found.collect() if r["size"] > 1}
+    counts = {"a b": 4, "b c": 3, "c d": 2, "a b c": 3, "b c d": 2, "a b c d": 2}
+    assert got == {("en", p): (len(p.split()), f) for p, f in counts.items() if len(p.split()) <= longest}
+
+
 def test_scores_past_64_bits(spark):
     rows = [("en", "a b", 2, 3 * 10**11), ("en", "a", 1, 4 * 10**11), ("en", "b", 1, 5 * 10**11)]
     scored = collocations._scored(spark.createDataFrame(rows, "lang string, phrase string, size int, f long")).first()

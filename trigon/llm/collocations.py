@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than their parts would by chance.
 
-Only the longest windows are counted: every word with the words that follow it, padded
-where its piece of text ends. Their counts are then summed over ever shorter prefixes, down to
-a ROLLUP over words and languages. This gives the counts of all shorter phrases, so
-texts are cut into windows once and not once for each phrase length.
+Only single words and the longest windows are counted: every word with the words that follow it,
+as far as its piece of text goes. Windows that begin with the same two words meet in one
+task, so their counts can be summed there over ever shorter prefixes, down to these two
+words. Single words are summed by a ROLLUP over words and languages. So texts are cut into
+windows once, not once for each phrase length, and the windows are shuffled once.
 
 A phrase is scored at its weakest cut: with ``a`` occurrences, and ``l`` and ``r`` of the
 parts before and after the cut, the score is ``floor(1000000 * a * a / (l * r))``.
@@ -36,10 +37,11 @@ LISTED = 2000
 WORDS_AT_ONCE = 500_000
 
 
-def _windows(words: list[bytes], lengths: list[int], longest: int) -> tuple[pa.Array, np.ndarray]:
-    """Distinct windows of pieces that follow each other, as joined words in order, and how often each occurs.
+def _windows(words: list[bytes], lengths: list[int], longest: int) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Words and distinct windows of pieces that follow each other, in order, and how often each occurs.
 
-    A window is a word with up to ``longest - 1`` that follow it in its piece.
+    A window is a word with up to ``longest - 1`` that follow it in its piece, at least one. Its first two words
+    are the first result and its others the second, which is empty for single words.
     """
     coded = pa.array(words, pa.binary()).dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
@@ -56,9 +58,17 @@ def _windows(words: list[bytes], lengths: list[int], longest: int) -> tuple[pa.A
             span = len(found)
         window, span = window * most + np.where(left > ahead, following, 0), span * most
     _, first, times = np.unique(window, return_index=True, return_counts=True)
+    first, times = first[left[first] > 1], times[left[first] > 1]
     lead = [np.minimum(first + ahead, len(codes) - 1) for ahead in range(longest)]
     columns = [coded.dictionary.take(pa.array(order[codes[at]], mask=left[first] <= ahead)) for ahead, at in enumerate(lead)]
-    return pc.binary_join_element_wise(*columns, b" ", null_handling="skip"), times
+    joined = lambda parts: pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
+    others = joined([pc.fill_null(columns[2], b""), *columns[3:]]) if longest > 2 else pa.array([b""] * len(first), pa.binary())
+    singles = coded.dictionary.take(pa.array(order))
+    return (
+        pa.concat_arrays([singles, joined(columns[:2])]),
+        pa.concat_arrays([pa.array([b""] * len(singles), pa.binary()), others]),
+        np.concatenate([np.bincount(codes), times]),
+    )
 
 
 def _count_windows(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -66,9 +76,10 @@ def _count_windows(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def counted(held: dict[str, tuple[list[bytes], list[int]]]) -> Iterator[pa.RecordBatch]:
         for lang, (words, lengths) in held.items():
-            windows, times = _windows(words, lengths, longest)
-            keys = pc.binary_join_element_wise(pa.scalar(f"{lang}\n".encode()), windows, b"")
-            yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(times.astype(np.int64))], ["key", "f"])
+            begin, others, times = _windows(words, lengths, longest)
+            begin = pc.binary_join_element_wise(pa.scalar(f"{lang}\n".encode()), begin, b"")
+            columns = [begin.cast(pa.string()), others.cast(pa.string()), pa.array(times.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["begin", "others", "f"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[list[bytes], list[int]]] = {}
@@ -90,13 +101,27 @@ def _count_windows(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def longest_windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """Every word with up to ``longest - 1`` that follow it in its piece, as (key, f).
+    """Every word, and every word with the up to ``longest - 1`` that follow it in its piece, as (begin, others, f).
 
-    ``key`` is the language, a line feed (which no word contains) and the words. Tasks count the windows of
-    many texts at once, in order, which more than halves what shuffles have to move.
+    ``begin`` is the language, a line feed (which no word contains) and up to two words; ``others`` has the
+    further words. Tasks count the windows of many texts at once, in order, which more than halves what
+    shuffles have to move.
     """
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    return texts.mapInArrow(_count_windows(longest), "key string, f long")
+    return texts.mapInArrow(_count_windows(longest), "begin string, others string, f long")
+
+
+def window_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+    """(lang, phrase, size, f): all single words, and phrases of up to ``longest`` words with ``least`` occurrences or more."""
+    prefixes = F.array_distinct(F.array(F.lit(""), *[F.substring_index("others", " ", n) for n in range(1, longest - 1)]))
+    # all windows with the same beginning are in one task, so that the sums need no further shuffle
+    windows = longest_windows(docs, longest).repartition("begin").select("begin", F.explode(prefixes).alias("others"), "f")
+    counts = windows.groupBy("begin", "others").agg(F.sum("f").alias("f"))
+    words = F.substring_index("begin", "\n", -1)
+    kept = counts.where((F.col("f") >= least) | ~words.contains(" "))
+    lang = F.expr("left(begin, length(begin) - length(substring_index(begin, '\n', -1)) - 1)")
+    phrase = F.when(F.col("others") == "", words).otherwise(F.concat_ws(" ", words, "others"))
+    return kept.select(lang.alias("lang"), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("size"), "f")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -104,18 +129,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
 
     The row of size 0 has the number of all words of a language.
     """
-    counts = longest_windows(docs, longest).groupBy("key").agg(F.sum("f").alias("f"))
-    phrase = F.substring_index("key", "\n", -1)
-    words = F.size(F.split(phrase, " "))
-    without_last = F.expr("left(key, length(key) - length(substring_index(key, ' ', -1)) - 1)")
-    for size in range(longest, 1, -1):
-        # each count goes to the phrase without its last word; frequent phrases also stay as they are
-        shorter = F.when(words == size, without_last).when(words < size, F.col("key"))
-        passed = F.when(shorter.isNotNull(), F.struct(shorter.alias("key"), "f"))
-        stays = F.when((words > size) | (words == size) & (F.col("f") >= least), F.struct("key", "f"))
-        counts = counts.select(F.inline(F.array_compact(F.array(passed, stays)))).groupBy("key").agg(F.sum("f").alias("f"))
-    lang = F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)")
-    found = cut_lineage(counts.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("size"), "f"))
+    found = cut_lineage(window_counts(docs, longest, least))
     sums = found.where("size = 1").rollup("lang", "phrase").agg(F.sum("f").alias("f"), F.grouping_id().alias("summed"))
     single = sums.where((F.col("summed") == 1) | (F.col("summed") == 0) & (F.col("f") >= least))
     single = single.select("lang", "phrase", (1 - F.col("summed")).cast("int").alias("size"), "f")
