@@ -7,9 +7,11 @@ import os
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.graphs import edge_frame, hub_graph
 from trigon.operators import triangles as T
+from trigon.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_KEY
 from trigon.plans import staged
 from trigon.sources import text as P
 
@@ -95,3 +97,19 @@ def test_jobs_in_a_row_give_the_total_of_the_graph(spark, tmp_path):
     staged.edge_counts_job(spark, at["records"], at["counts"])
     total = staged.total_job(spark, at["counts"], at["total"]).first()
     assert total.value == T.TrianglePlan(edge_frame(spark, edges)).count().first().n_triangles
+
+
+def test_pairs_of_a_hub_take_little_space_as_compressed_text(spark, tmp_path):
+    """Near lines repeat the same ends, so a line of about 40 characters takes few bytes."""
+    spread = spark.range(600).select(F.lit(7).cast("long").alias("u"), (F.lit(10**17) + F.pmod(F.xxhash64("id"), F.lit(10**15))).alias("v"))
+    budget = spark.conf.get(ROWS_PER_TASK_KEY)
+    spark.conf.set(ROWS_PER_TASK_KEY, str(DEFAULT_ROWS_PER_TASK))
+    try:
+        lines = T.wedges(spread).select(F.format_string("%d,%d\t%d", "u", "v", "apex"))
+        lines.coalesce(1).write.text(str(tmp_path / "wedges"), compression="gzip")
+    finally:
+        spark.conf.set(ROWS_PER_TASK_KEY, budget)
+    n = 600 * 599 // 2
+    assert spark.read.text(str(tmp_path / "wedges")).distinct().count() == n
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/wedges/part-*"))
+    assert size < 4 * n, size / n
