@@ -98,20 +98,45 @@ def salted_join(
     any join type that keeps the rows of ``big`` on the left: inner, left,
     left_semi or left_anti.
     """
-    keys = _as_list(keys)
-    salted_big = _with_hot(big, keys, hot).withColumn(
+    return _with_salt(big, _as_list(keys), hot, salt_by).join(_salt_copies(small, _as_list(keys), hot), [*_as_list(keys), SALT], how).drop(SALT)
+
+
+def _with_salt(big: DataFrame, keys: list[str], hot: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    return _with_hot(big, keys, hot).withColumn(
         SALT,
         F.when(F.col(N_SALTS).isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col(N_SALTS)).cast("int")
         ),
     ).drop(N_SALTS)
-    copied_small = _with_hot(small, keys, hot).withColumn(
+
+
+def _salt_copies(small: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    return _with_hot(small, keys, hot).withColumn(
         SALT,
         F.explode(
             F.when(F.col(N_SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(N_SALTS) - F.lit(1)))
         ),
     ).drop(N_SALTS)
-    return salted_big.join(copied_small, [*keys, SALT], how).drop(SALT)
+
+
+class PlacedTable:
+    """A large table that many ``salted_join``s read: it is shuffled once, and then only the small sides are.
+
+    Its rows stay on the executors, in memory or else on their disks, until ``close`` is called.
+    """
+
+    def __init__(self, big: DataFrame, keys: str | Sequence[str], hot: DataFrame, salt_by: Sequence[str]):
+        self._keys, self._hot = _as_list(keys), hot
+        by = [*self._keys, SALT]
+        parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._rows = _with_salt(big, self._keys, hot, salt_by).repartition(parts, *by).sortWithinPartitions(*by).persist()
+
+    def join(self, small: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined to ``small``, as ``salted_join`` does."""
+        return self._rows.join(_salt_copies(small, self._keys, self._hot), [*self._keys, SALT], how).drop(SALT)
+
+    def close(self) -> None:
+        self._rows.unpersist()
 
 
 def paired(items: DataFrame, key: str, item: str, hot: DataFrame) -> DataFrame:
