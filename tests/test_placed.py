@@ -6,8 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.graphs import edge_frame, hub_graph
 from tests.test_pairs import shuffled_rows
-from trigon.operators import skew, walks
+from trigon.operators import cores, skew, walks
 
 
 def test_joins_with_a_placed_table_shuffle_only_the_small_side(spark):
@@ -38,3 +39,12 @@ def test_a_small_circle_does_not_keep_all_links_in_the_rounds(spark, monkeypatch
             new[y] += 0.85 * score[x] / out[x]
         score = new
     assert all(abs(got[v] - score[v]) <= 0.001 * score[v] for v in got)
+
+
+def test_core_rounds_do_not_shuffle_all_edges(spark, monkeypatch):
+    sent = []
+    join = cores.salted_join
+    monkeypatch.setattr(cores, "salted_join", lambda big, *rest: sent.append(big.count()) or join(big, *rest))
+    edges = edge_frame(spark, hub_graph(1))
+    assert cores.core_numbers(edges).count() > 0
+    assert all(n < 2 * edges.count() for n in sent)

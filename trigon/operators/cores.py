@@ -9,7 +9,7 @@ degree and coreness", Nature Communications 2016). Values only fall, and the fix
 number. After the first round, only neighbours whose own value lay above a fallen one are
 looked at again, so late rounds are small.
 
-A hub's neighbours are counted per value before they meet, and the joins are split for hubs.
+The edges are shuffled once, not in every round. A hub's neighbours are counted per value before they meet, and the joins are split for hubs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.operators.edges import half_edges
-from trigon.operators.skew import fixed_hot_keys, salted_join
+from trigon.operators.skew import PlacedTable, fixed_hot_keys, salted_join
 from trigon.operators.truss import h_index
 from trigon.storage import RoundTable, cut_lineage
 
@@ -31,17 +31,19 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     half = cut_lineage(half_edges(edges))
     degrees = cut_lineage(half.groupBy(F.col("x").alias("vertex")).agg(F.count(F.lit(1)).alias("core")))
     hot = fixed_hot_keys(degrees, "vertex", "core")
+    placed = PlacedTable(half, "x", hot, ["y"])
     rounds = RoundTable(edges.sparkSession)
-    core, affected = degrees, half
+    core = degrees
+    heard = placed.join(core.select(F.col("vertex").alias("x"), F.col("core").alias("m"))).select(F.col("y").alias("e"), "m")
     while True:
-        of_neighbour = core.select(F.col("vertex").alias("y"), F.col("core").alias("m"))
-        heard = salted_join(affected, of_neighbour, "y", hot, ["x"]).select(F.col("x").alias("e"), "m")
         h = h_index(heard).select(F.col("e").alias("vertex"), "h")
         now = F.least("core", F.coalesce("h", "core"))
         core = rounds.save(core.join(h, "vertex", "left").select("vertex", now.alias("core"), (now < F.col("core")).alias("fell")))
         fell = core.where("fell").select(F.col("vertex").alias("x"), F.col("core").alias("low"))
         if fell.isEmpty():
+            placed.close()
             return core.select("vertex", F.col("core").cast("int").alias("core"))
-        beside = salted_join(half, fell, "x", hot, ["y"]).groupBy(F.col("y").alias("vertex")).agg(F.min("low").alias("low"))
+        beside = placed.join(fell).groupBy(F.col("y").alias("vertex")).agg(F.min("low").alias("low"))
         again = beside.join(core, "vertex").where(F.col("low") < F.col("core")).select(F.col("vertex").alias("x"))
-        affected = salted_join(half, again, "x", hot, ["y"], "left_semi")
+        of_neighbour = core.select(F.col("vertex").alias("y"), F.col("core").alias("m"))
+        heard = salted_join(placed.join(again, "left_semi"), of_neighbour, "y", hot, ["x"]).select(F.col("x").alias("e"), "m")
