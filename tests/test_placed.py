@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.graphs import edge_frame, hub_graph
 from tests.test_pairs import shuffled_rows
-from trigon.operators import cores, skew, walks
+from trigon.operators import cores, skew, truss, walks
 
 
 def test_joins_with_a_placed_table_shuffle_only_the_small_side(spark):
@@ -48,3 +48,24 @@ def test_core_rounds_do_not_shuffle_all_edges(spark, monkeypatch):
     edges = edge_frame(spark, hub_graph(1))
     assert cores.core_numbers(edges).count() > 0
     assert all(n < 2 * edges.count() for n in sent)
+
+
+def strip_and_clique(spark):
+    """A row of 20 triangles, whose truss values fall over several rounds, and a clique, whose values stay."""
+    strip = [(i, j) for i in range(21) for j in (i + 1, i + 2) if j < 22]
+    return spark.createDataFrame(strip + [(i, j) for i in range(50, 58) for j in range(i + 1, 58)], "u long, v long")
+
+
+def joined_rows(monkeypatch, module) -> list[int]:
+    """Filled with the rows of the large side of every join that shuffles both sides."""
+    sent, join = [], module.salted_join
+    monkeypatch.setattr(module, "salted_join", lambda big, *rest: sent.append(big.count()) or join(big, *rest))
+    return sent
+
+
+def test_truss_rounds_do_not_shuffle_all_triangles(spark, monkeypatch):
+    sent = joined_rows(monkeypatch, truss)
+    found = {(r.u, r.v): r.truss for r in truss.truss_numbers(strip_and_clique(spark)).collect()}
+    assert found == {(u, v): 8 if u >= 50 else 3 for u, v in found}
+    n_triangles = 20 + 56
+    assert all(n < 3 * n_triangles for n in sent)
