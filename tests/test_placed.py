@@ -69,3 +69,11 @@ def test_truss_rounds_do_not_shuffle_all_triangles(spark, monkeypatch):
     assert found == {(u, v): 8 if u >= 50 else 3 for u, v in found}
     n_triangles = 20 + 56
     assert all(n < 3 * n_triangles for n in sent)
+
+
+def test_community_rounds_do_not_shuffle_all_links(spark, monkeypatch):
+    sent = joined_rows(monkeypatch, truss)
+    edges = strip_and_clique(spark)
+    found = truss.triangle_communities(edges).collect()
+    assert {(r.u >= 50, r.community_u, r.community_v) for r in found} == {(False, 0, 1), (True, 50, 51)}
+    assert len(found) == edges.count() and all(n <= len(found) for n in sent)
